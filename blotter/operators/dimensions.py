@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,10 +20,6 @@ from blotter.operators import joins
 from blotter.operators.integrity import single_value
 
 
-def _literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: StructType) -> DataFrame:
-    return spark.createDataFrame(list(rows), schema)
-
-
 def extract_dimension(fact: DataFrame, key: str, attrs: Sequence[str]) -> DataFrame:
     """Distinct (key, attrs) combinations of the fact."""
     return fact.select(key, *attrs).distinct()
@@ -37,16 +33,18 @@ def labelled_codes(
     out_label: str,
     formatter: Callable[[Column], Column] | None = None,
     conflict_message: str | None = None,
+    strict: bool = True,
 ) -> DataFrame:
     """One row per non-NULL ``key`` seen with a non-NULL ``label``. A key
-    seen with two different labels fails the job; ``formatter`` (e.g.
-    title case) runs after the aggregation."""
+    seen with two different labels fails the job (with ``strict``) or
+    yields one row per label (without, so checks can count it);
+    ``formatter`` (e.g. title case) runs after the aggregation."""
     msg = conflict_message or f"{out_key}: a code carries two different descriptions"
-    agg = (
-        rows.where(F.col(key).isNotNull() & F.col(label).isNotNull())
-        .groupBy(F.col(key).alias(out_key))
-        .agg(single_value(F.col(label), msg).alias(out_label))
-    )
+    seen = rows.where(F.col(key).isNotNull() & F.col(label).isNotNull())
+    if strict:
+        agg = seen.groupBy(F.col(key).alias(out_key)).agg(single_value(F.col(label), msg).alias(out_label))
+    else:
+        agg = seen.select(F.col(key).alias(out_key), F.col(label).alias(out_label)).distinct()
     if formatter is not None:
         agg = agg.withColumn(out_label, formatter(F.col(out_label)))
     return agg
@@ -112,12 +110,16 @@ def complete_dimension(
     ranges: DataFrame,
     attrs: Sequence[str],
     block: int = rules.DISTRICT_BLOCK,
+    strict: bool = True,
 ) -> DataFrame:
     """Members for the fact keys that ``dim`` lacks, with ``attrs`` taken
     from the range containing each key (NULL when no range does). Other
-    dimension columns stay NULL. A key inside two ranges fails the job."""
+    dimension columns stay NULL. A key inside two ranges fails the job
+    (with ``strict``; without, it yields one row per range)."""
     missing = joins.missing_members(fact, dim, key)
     found = joins.range_lookup(missing, ranges, key, "range_start", "range_end", attrs, block)
+    if not strict:
+        return found
     guarded = found.groupBy(key).agg(
         *[single_value(F.col(a), f"{key}: a missing member falls in two ranges").alias(a) for a in attrs],
         F.count(F.lit(1)).alias("_matches"),
@@ -172,11 +174,12 @@ def dimension_with_unknown(
     unknown_key: object,
     unknown_label: str = rules.UNKNOWN_LABEL,
     formatter: Callable[[Column], Column] | None = None,
+    strict: bool = True,
 ) -> DataFrame:
     """Codes seen with a non-missing label, formatted after the aggregation,
     plus (``unknown_key``, ``unknown_label``) always. Two labels for one
-    code fail the job."""
-    named = labelled_codes(rows, key, label, out_key, out_label, formatter)
+    code fail the job (with ``strict``)."""
+    named = labelled_codes(rows, key, label, out_key, out_label, formatter, strict=strict)
     named = named.where(F.col(out_key) != F.lit(unknown_key))
     unknown = rows.sparkSession.range(1).select(
         F.lit(unknown_key).cast(named.schema[out_key].dataType).alias(out_key),

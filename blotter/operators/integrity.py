@@ -44,18 +44,19 @@ def check_not_null(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     ).select("s.*")
 
 
-def check_foreign_keys(fact: DataFrame, relationships: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
-    """One row per relationship: ``relationship``, ``orphans`` = fact rows
-    whose key has no member. All relationships are checked in one pass over
-    the fact: each dimension contributes a membership flag through a left
-    join (broadcast when small) and one aggregate counts the misses."""
+def check_foreign_keys(fact: DataFrame, relationships: Mapping[str, tuple[DataFrame, str, str]]) -> DataFrame:
+    """One row per relationship (name -> (dimension, dimension key, fact
+    key)): ``relationship``, ``orphans`` = fact rows whose key has no
+    member. All relationships are checked in one pass over the fact: each
+    dimension contributes a membership flag through a left join (broadcast
+    when small) and one aggregate counts the misses."""
     out = fact
     names = list(relationships)
     for i, name in enumerate(names):
-        dim, key = relationships[name]
+        dim, key, fact_key = relationships[name]
         flag = f"_hit{i}"
         members = dim.select(F.col(key).alias(f"_k{i}")).distinct().withColumn(flag, F.lit(True))
-        out = out.join(members, out[key] == members[f"_k{i}"], "left").drop(f"_k{i}")
+        out = out.join(members, out[fact_key] == members[f"_k{i}"], "left").drop(f"_k{i}")
     counts = out.agg(*[F.count_if(F.col(f"_hit{i}").isNull()).alias(f"c{i}") for i in range(len(names))])
     return counts.select(
         F.explode(

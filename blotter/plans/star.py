@@ -81,6 +81,30 @@ REASONS = ("missing_key", "bad_key", "missing_date", "bad_date", "missing_crime"
 _CODE_COLUMNS = ("crm_cd", "premis_cd", "weapon_used_cd", "rpt_dist_no")
 
 
+def _staging_columns() -> list[Column]:
+    return [
+        F.col("crime_key"),
+        parse.report_date("date_rptd").alias("report_date"),
+        parse.whole_number("area", "int").alias("area_code"),
+        text.trimmed("area_name").alias("area_name"),
+        parse.whole_number("rpt_dist_no", "smallint").alias("district"),
+        parse.whole_number("crm_cd", "smallint").alias("main_crime"),
+        text.trimmed("crm_cd_desc").alias("crime_name"),
+        parse.whole_number("vict_age", "smallint").alias("age_raw"),
+        text.trimmed("vict_sex").alias("sex_code"),
+        text.trimmed("vict_descent").alias("descent_code"),
+        parse.whole_number("premis_cd", "smallint").alias("premis_cd"),
+        text.trimmed("premis_desc").alias("premis_desc"),
+        parse.whole_number("weapon_used_cd", "smallint").alias("weapon_cd"),
+        text.trimmed("weapon_desc").alias("weapon_desc"),
+        text.trimmed("status").alias("status_code"),
+        text.blank_to_null("location").alias("location"),
+        text.blank_to_null("cross_street").alias("cross_street_raw"),
+        parse.decimal_number("lat").alias("lat"),
+        parse.decimal_number("lon").alias("lon"),
+    ]
+
+
 def stack_extracts(archive: DataFrame, current: DataFrame) -> DataFrame:
     """Both extracts as one text table with an ``extract`` column, every row
     kept as it is."""
@@ -129,28 +153,14 @@ def clean_reports(by_number: DataFrame) -> DataFrame:
     """Reports whose copies all agree and whose row passes validation,
     parsed into typed columns (codes trimmed, blanks NULL)."""
     single = by_number.where(F.col("lo").eqNullSafe(F.col("hi"))).select("crime_key", "lo.*")
-    valid = single.where(rejection_reason().isNull())
-    return valid.select(
-        "crime_key",
-        parse.report_date("date_rptd").alias("report_date"),
-        parse.whole_number("area", "int").alias("area_code"),
-        text.trimmed("area_name").alias("area_name"),
-        parse.whole_number("rpt_dist_no", "smallint").alias("district"),
-        parse.whole_number("crm_cd", "smallint").alias("main_crime"),
-        text.trimmed("crm_cd_desc").alias("crime_name"),
-        parse.whole_number("vict_age", "smallint").alias("age_raw"),
-        text.trimmed("vict_sex").alias("sex_code"),
-        text.trimmed("vict_descent").alias("descent_code"),
-        parse.whole_number("premis_cd", "smallint").alias("premis_cd"),
-        text.trimmed("premis_desc").alias("premis_desc"),
-        parse.whole_number("weapon_used_cd", "smallint").alias("weapon_cd"),
-        text.trimmed("weapon_desc").alias("weapon_desc"),
-        text.trimmed("status").alias("status_code"),
-        text.blank_to_null("location").alias("location"),
-        text.blank_to_null("cross_street").alias("cross_street_raw"),
-        parse.decimal_number("lat").alias("lat"),
-        parse.decimal_number("lon").alias("lon"),
-    )
+    return parse_reports(single)
+
+
+def parse_reports(rows: DataFrame) -> DataFrame:
+    """Raw rows (``crime_key`` plus the 20 text columns) that pass
+    validation, parsed into the typed staging columns."""
+    valid = rows.where(rejection_reason().isNull())
+    return valid.select(*_staging_columns())
 
 
 def _status_key(c: Column | str) -> Column:
@@ -192,7 +202,7 @@ def fact_from_reports(reports: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- dimensions
 
 
-def crime_labels(stacked: DataFrame) -> DataFrame:
+def crime_labels(stacked: DataFrame, strict: bool = True) -> DataFrame:
     """(crime, raw description) over every raw row of both extracts, one
     description per code after the fixed labels; a second description fails
     the job."""
@@ -209,6 +219,7 @@ def crime_labels(stacked: DataFrame) -> DataFrame:
     return dimensions.labelled_codes(
         rows, "crime", "desc", "crime", "crime_name_raw",
         conflict_message="crime_dim: a crime code carries two different descriptions",
+        strict=strict,
     )
 
 
@@ -245,17 +256,17 @@ def sex_dim(reports: DataFrame) -> DataFrame:
     )
 
 
-def location_type_dim(reports: DataFrame) -> DataFrame:
+def location_type_dim(reports: DataFrame, strict: bool = True) -> DataFrame:
     return dimensions.dimension_with_unknown(
         reports, "premis_cd", "premis_desc", "location_type", "loc_type_description",
-        rules.UNKNOWN_LOCATION_TYPE, formatter=text.title_case,
+        rules.UNKNOWN_LOCATION_TYPE, formatter=text.title_case, strict=strict,
     )
 
 
-def weapon_dim(reports: DataFrame) -> DataFrame:
+def weapon_dim(reports: DataFrame, strict: bool = True) -> DataFrame:
     return dimensions.dimension_with_unknown(
         reports, "weapon_cd", "weapon_desc", "weapon", "weapon_description",
-        rules.UNKNOWN_WEAPON, formatter=text.title_case,
+        rules.UNKNOWN_WEAPON, formatter=text.title_case, strict=strict,
     )
 
 
@@ -295,20 +306,19 @@ def district_file(districts: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def area_names(reports: DataFrame) -> DataFrame:
+def area_names(reports: DataFrame, strict: bool = True) -> DataFrame:
     """Distinct (area code, area name) pairs of the cleaned reports."""
-    return (
-        reports.where(F.col("area_code").isNotNull() & F.col("area_name").isNotNull())
-        .groupBy("area_code")
-        .agg(single_value(F.col("area_name"), "district_dim: an area code carries two names").alias("area"))
+    return dimensions.labelled_codes(
+        reports, "area_code", "area_name", "area_code", "area",
+        conflict_message="district_dim: an area code carries two names", strict=strict,
     )
 
 
-def district_area_names(reports: DataFrame, districts: DataFrame) -> DataFrame:
+def district_area_names(reports: DataFrame, districts: DataFrame, strict: bool = True) -> DataFrame:
     """File districts with the area name of their area code (NULL when no
     report has that code); bureau as in the file."""
     file_rows = district_file(districts)
-    names = area_names(reports)
+    names = area_names(reports, strict)
     joined = file_rows.join(names, file_rows["prec"] == names["area_code"], "left")
     return joined.select(
         "district",
@@ -341,10 +351,10 @@ def missing_districts(reports: DataFrame, districts: DataFrame) -> DataFrame:
     return used.join(file_keys, "district", "left_anti")
 
 
-def inferred_districts(reports: DataFrame, districts: DataFrame) -> DataFrame:
+def inferred_districts(reports: DataFrame, districts: DataFrame, strict: bool = True) -> DataFrame:
     """Missing districts with the area and bureau of the range holding them
     (NULL when none); bureau as in the file."""
-    named = district_area_names(reports, districts)
+    named = district_area_names(reports, districts, strict)
     ranges = district_ranges(named)
     return dimensions.complete_dimension(
         reports.select("district"),
@@ -352,14 +362,16 @@ def inferred_districts(reports: DataFrame, districts: DataFrame) -> DataFrame:
         "district",
         ranges,
         ["area", "bureau"],
+        strict=strict,
     )
 
 
-def district_dim(reports: DataFrame, districts: DataFrame) -> DataFrame:
+def district_dim(reports: DataFrame, districts: DataFrame, strict: bool = True) -> DataFrame:
     """File districts, inferred missing districts and the unknown district,
-    bureau title-cased; one member per district or the job fails."""
-    named = district_area_names(reports, districts)
-    inferred = inferred_districts(reports, districts).select(
+    bureau title-cased; one member per district, or the job fails (with
+    ``strict``)."""
+    named = district_area_names(reports, districts, strict)
+    inferred = inferred_districts(reports, districts, strict).select(
         "district", "area", "bureau",
         F.lit(None).cast("double").alias("shape_area"),
         F.lit(None).cast("double").alias("shape_length"),
@@ -374,6 +386,8 @@ def district_dim(reports: DataFrame, districts: DataFrame) -> DataFrame:
     )
     dim = both.where(F.col("district").isNotNull()).unionByName(unknown)
     dim = dim.withColumn("bureau", text.title_case(F.col("bureau")))
+    if not strict:
+        return dim
     return integrity.guard_unique(dim, "district", "district_dim: a district has two different members")
 
 
@@ -394,21 +408,30 @@ class Star:
         return self.dims[name]
 
 
-def build_star(archive: DataFrame, current: DataFrame, districts: DataFrame) -> Star:
-    """All tables of the star as lazy DataFrames over the three inputs."""
-    stacked = stack_extracts(archive, current)
-    by_number = reports_by_number(stacked)
-    reports = clean_reports(by_number)
-    fact = fact_from_reports(reports)
-    dims = {
-        "district_dim": district_dim(reports, districts),
-        "crime_dim": crime_dim(fact, crime_labels(stacked)),
+def star_dimensions(reports: DataFrame, fact: DataFrame, label_rows: DataFrame, districts: DataFrame,
+                    strict: bool = True) -> dict[str, DataFrame]:
+    """The seven dimensions over cleaned reports, their fact rows, the raw
+    rows that carry crime labels, and the district file."""
+    return {
+        "district_dim": district_dim(reports, districts, strict),
+        "crime_dim": crime_dim(fact, crime_labels(label_rows, strict)),
         "ethnicity_dim": ethnicity_dim(reports),
         "sex_dim": sex_dim(reports),
-        "location_type_dim": location_type_dim(reports),
-        "weapon_dim": weapon_dim(reports),
+        "location_type_dim": location_type_dim(reports, strict),
+        "weapon_dim": weapon_dim(reports, strict),
         "status_dim": status_dim(fact),
     }
+
+
+def build_star(archive: DataFrame, current: DataFrame, districts: DataFrame, strict: bool = True) -> Star:
+    """All tables of the star as lazy DataFrames over the three inputs.
+    With ``strict`` a duplicate dimension key fails the job at run time;
+    without it duplicates are kept so checks can count them."""
+    stacked = stack_extracts(archive, current)
+    by_number = reports_by_number(stacked)
+    reports = clean_reports(by_number)
+    fact = fact_from_reports(reports)
+    dims = star_dimensions(reports, fact, stacked, districts, strict)
     return Star(stacked=stacked, by_number=by_number, reports=reports, fact=fact, dims=dims)
 
 
