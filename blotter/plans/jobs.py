@@ -84,11 +84,34 @@ def _validate_written(spark: SparkSession, root: str, entries: Mapping[str, list
     integrity.fail_on_violations(checks)
 
 
-def read_star(spark: SparkSession, root: str) -> S.Star:
-    """The current star of a store, without load times."""
-    fact = store.read_current(spark, root, "fact").drop(LOAD_TIME, store.PARTITION_COLUMN)
-    dims = {name: store.read_current(spark, root, name).drop(LOAD_TIME) for name in S.DIMENSION_KEYS}
-    return S.Star(stacked=None, by_number=None, reports=None, fact=fact.select(*S.FACT_COLUMNS), dims=dims)
+def read_star(spark: SparkSession, root: str, since_year: int | None = None,
+              snap: dict | None = None) -> S.Star:
+    """The current star of a store, without load times. With
+    ``since_year`` only the fact and staging years from then on are read."""
+    snap = snap if snap is not None else store.snapshot(spark, root)
+    fact = store.read_current(spark, root, "fact", min_partition=since_year, snap=snap)
+    dims = {name: store.read_current(spark, root, name, snap=snap).drop(LOAD_TIME) for name in S.DIMENSION_KEYS}
+    staging = None
+    if STAGING in snap:
+        staging = store.read_current(spark, root, STAGING, min_partition=since_year, snap=snap)
+    return S.Star(stacked=None, by_number=None, reports=staging, fact=fact.select(*S.FACT_COLUMNS), dims=dims)
+
+
+def input_paths(data_dir: str) -> list[str]:
+    from blotter.sources.extracts import table_path
+
+    return [table_path(data_dir, t) for t in ("reports_archive", "reports_current", "reporting_districts")]
+
+
+def current_star(spark: SparkSession, data_dir: str, since_year: int | None = None) -> S.Star | None:
+    """The committed star of the session's warehouse store for
+    ``data_dir`` when it is newer than the inputs (and was made by this
+    version of the library); None otherwise."""
+    root = store.default_root(spark, data_dir)
+    snap = store.snapshot(spark, root)
+    if not store.is_fresh(snap, spark, "fact", input_paths(data_dir)):
+        return None
+    return read_star(spark, root, since_year, snap)
 
 
 def star_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,7 +212,7 @@ def district_recode(spark: SparkSession, data_dir: str, mapping: DataFrame | Non
     dimension and, cascading, in the fact; commits both and returns
     (crime_key, district) of the new fact."""
     archive, current, districts = read_inputs(spark, data_dir)
-    root = store.default_root(spark, data_dir)
+    root = store.default_root(spark, data_dir, "recode")
     write_star(spark, archive, current, districts, root)
     star = read_star(spark, root)
     if mapping is None:
@@ -199,18 +222,17 @@ def district_recode(spark: SparkSession, data_dir: str, mapping: DataFrame | Non
                   dims={**star.dims, "district_dim": star.dim("district_dim").withColumn("district", F.col("district").cast("int"))})
     changed = recode_members(star, "district_dim", "district", mapping)
     write_changed(spark, changed, root, ["fact", "district_dim"])
-    fact = store.read_current(spark, root, "fact")
-    return fact.select("crime_key", F.col("district").cast("int"))
+    return read_star(spark, root).fact.select("crime_key", F.col("district").cast("int"))
 
 
 def crime_code_purge(spark: SparkSession, data_dir: str, codes: Iterable[int] = (946,)) -> DataFrame:
     """Deletes crime types and, cascading, their reports; commits the new
     fact and crime dimension and returns (crime_key, main_crime)."""
     archive, current, districts = read_inputs(spark, data_dir)
-    root = store.default_root(spark, data_dir)
+    root = store.default_root(spark, data_dir, "purge")
     write_star(spark, archive, current, districts, root)
     star = read_star(spark, root)
     gone = spark.createDataFrame([(int(c),) for c in codes], "code smallint")
     changed = purge_members(star, "crime_dim", "main_crime", gone)
     write_changed(spark, changed, root, ["fact", "crime_dim"])
-    return store.read_current(spark, root, "fact").select("crime_key", "main_crime")
+    return read_star(spark, root).fact.select("crime_key", "main_crime")

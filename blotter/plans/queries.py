@@ -11,21 +11,31 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from blotter import rules
+from blotter.plans import jobs
 from blotter.plans import model as model_plan
 from blotter.plans import quality, reports
 from blotter.plans import star as S
 from blotter.sources.extracts import read_inputs
 
 
-def load_star(spark: SparkSession, data_dir: str, strict: bool = True) -> S.Star:
-    """The star over the inputs in ``data_dir``, as lazy DataFrames."""
+def build_star(spark: SparkSession, data_dir: str, strict: bool = True) -> S.Star:
+    """The star over the raw inputs in ``data_dir``, as one lazy plan."""
     archive, current, districts = read_inputs(spark, data_dir)
     return S.build_star(archive, current, districts, strict)
 
 
+def load_star(spark: SparkSession, data_dir: str, since_year: int | None = None) -> S.Star:
+    """The star for ``data_dir``: the committed build of the warehouse
+    store when it is newer than the inputs, else built from the raw inputs
+    within the query's own plan."""
+    return jobs.current_star(spark, data_dir, since_year) or build_star(spark, data_dir)
+
+
 def load_model(spark: SparkSession, data_dir: str) -> model_plan.Model:
-    """The reporting model over the inputs in ``data_dir``."""
-    return model_plan.build_model(load_star(spark, data_dir))
+    """The reporting model over the star for ``data_dir`` (only the fact
+    years the model keeps are read from a committed build)."""
+    return model_plan.build_model(load_star(spark, data_dir, rules.MODEL_START.year))
 
 
 # ------------------------------------------------------------- raw extracts
@@ -37,7 +47,7 @@ def extract_union(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.quarantine(load_star(spark, data_dir))
+    return S.quarantine(build_star(spark, data_dir))
 
 
 def cast_failures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +83,7 @@ def star_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def star_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.star_validation(load_star(spark, data_dir, strict=False))
+    return quality.star_validation(build_star(spark, data_dir, strict=False))
 
 
 def unknown_member_rates(spark: SparkSession, data_dir: str) -> DataFrame:

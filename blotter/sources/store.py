@@ -57,12 +57,60 @@ def checkpoint_dir(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a shared folder for builds and checkpoints")
 
 
+_CODE_TAG: str | None = None
+
+
+def code_tag() -> str:
+    """A fingerprint of this library's source, so builds made by other code
+    are never read as current."""
+    global _CODE_TAG
+    if _CODE_TAG is None:
+        digest = hashlib.sha1()
+        package = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+        for folder, _, files in sorted(os.walk(package)):
+            for name in sorted(f for f in files if f.endswith(".py")):
+                with open(os.path.join(folder, name), "rb") as fh:
+                    digest.update(name.encode())
+                    digest.update(fh.read())
+        _CODE_TAG = digest.hexdigest()[:10]
+    return _CODE_TAG
+
+
 def default_root(spark: SparkSession, inputs: str, name: str = "warehouse") -> str:
     """A store root for the build over ``inputs``, inside the checkpoint
-    folder; one root per input folder so builds of different inputs never
-    mix."""
+    folder; one root per input folder and library version so builds of
+    different inputs or code never mix."""
     tag = hashlib.sha1(inputs.rstrip("/").encode()).hexdigest()[:12]
-    return f"{checkpoint_dir(spark)}/blotter-{name}-{tag}"
+    return f"{checkpoint_dir(spark)}/blotter-{name}-{tag}-{code_tag()}"
+
+
+def modified_at(spark: SparkSession, path: str) -> float | None:
+    """Latest modification time (epoch seconds) of a file or of a folder
+    and the files directly in it, through the Hadoop file system; None when
+    unknown."""
+    try:
+        jvm = spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        status = fs.getFileStatus(hpath)
+        latest = status.getModificationTime()
+        if status.isDirectory():
+            for child in fs.listStatus(hpath):
+                latest = max(latest, child.getModificationTime())
+        return latest / 1000.0
+    except Exception:
+        return None
+
+
+def is_fresh(snap: dict[str, dict], spark: SparkSession, table: str, inputs: list[str]) -> bool:
+    """True when ``table`` has a committed version newer than every input."""
+    at = snap.get(table, {}).get("committed_at")
+    if at is None:
+        return False
+    stamps = [modified_at(spark, p) for p in inputs]
+    if any(s is None for s in stamps):
+        return False
+    return at.replace(tzinfo=dt.timezone.utc).timestamp() > max(stamps)
 
 
 def new_version() -> str:
@@ -82,18 +130,34 @@ def _read_manifest(spark: SparkSession, root: str) -> DataFrame | None:
         return None
 
 
-def current_entries(spark: SparkSession, root: str, table: str) -> list[tuple[str | None, str]]:
-    """(partition, path) entries of the current version of ``table``; empty
-    when the table was never committed. The manifest is small (one row per
-    table partition per version)."""
+def snapshot(spark: SparkSession, root: str) -> dict[str, dict]:
+    """The current version of every table under ``root``: table ->
+    {"version", "committed_at", "entries"}. One small job reads the whole
+    manifest (a few rows per table and version)."""
     manifest = _read_manifest(spark, root)
     if manifest is None:
-        return []
-    rows = manifest.where(F.col("table") == table)
-    latest = rows.agg(F.max("version").alias("v")).collect()[0]["v"]
-    if latest is None:
-        return []
-    return [(r["partition"], r["path"]) for r in rows.where(F.col("version") == latest).collect()]
+        return {}
+    try:
+        rows = manifest.collect()
+    except Exception:
+        return {}
+    latest: dict[str, str] = {}
+    for r in rows:
+        if r["version"] > latest.get(r["table"], ""):
+            latest[r["table"]] = r["version"]
+    out: dict[str, dict] = {}
+    for r in rows:
+        if r["version"] != latest[r["table"]]:
+            continue
+        item = out.setdefault(r["table"], {"version": r["version"], "committed_at": r["committed_at"], "entries": []})
+        item["entries"].append((r["partition"], r["path"]))
+    return out
+
+
+def current_entries(spark: SparkSession, root: str, table: str) -> list[tuple[str | None, str]]:
+    """(partition, path) entries of the current version of ``table``; empty
+    when the table was never committed."""
+    return snapshot(spark, root).get(table, {}).get("entries", [])
 
 
 def commit(spark: SparkSession, root: str, version: str, entries: Mapping[str, list[tuple[str | None, str]]]) -> None:
@@ -140,17 +204,28 @@ def written_partitions(spark: SparkSession, path: str) -> list[str]:
     return sorted(found)
 
 
-def read_current(spark: SparkSession, root: str, table: str, schema: StructType | None = None) -> DataFrame:
-    """The current version of ``table``."""
-    entries = current_entries(spark, root, table)
+def select_entries(entries: list[tuple[str | None, str]], min_partition: int | None = None) -> list[tuple[str | None, str]]:
+    """Entries from year ``min_partition`` on (partition pruning by the
+    manifest, before any file is opened); all entries when none qualify."""
+    if min_partition is None:
+        return entries
+    kept = [(p, path) for p, path in entries if p is None or (p.isdigit() and int(p) >= min_partition)]
+    return kept or entries
+
+
+def read_current(spark: SparkSession, root: str, table: str, schema: StructType | None = None,
+                 min_partition: int | None = None, snap: dict[str, dict] | None = None) -> DataFrame:
+    """The current version of ``table``, optionally pruned to the year
+    partitions from ``min_partition`` on."""
+    snap = snap if snap is not None else snapshot(spark, root)
+    entries = select_entries(snap.get(table, {}).get("entries", []), min_partition)
     if not entries:
         raise FileNotFoundError(f"no committed version of {table} under {root}")
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(*[p for _, p in entries])
+    return read_entries(spark, entries, schema)
 
 
 def has_table(spark: SparkSession, root: str, table: str) -> bool:
-    return bool(current_entries(spark, root, table))
+    return table in snapshot(spark, root)
 
 
 def entries_at(spark: SparkSession, root: str, table: str, version: str) -> list[tuple[str | None, str]]:
