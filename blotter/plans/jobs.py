@@ -78,9 +78,11 @@ def _read_entries(spark: SparkSession, entries: list) -> DataFrame:
 
 
 def _validate_written(spark: SparkSession, root: str, entries: Mapping[str, list], stacked: DataFrame) -> None:
+    # Labels were enforced while the dimensions were written (a second
+    # description fails that job), so only the written keys are checked here.
     fact = _read_entries(spark, entries["fact"]).drop(LOAD_TIME, store.PARTITION_COLUMN)
     dims = {name: _read_entries(spark, entries[name]).drop(LOAD_TIME) for name in S.DIMENSION_KEYS}
-    checks = quality.star_validation(S.Star(stacked=stacked, by_number=None, reports=None, fact=fact, dims=dims))
+    checks = quality.star_validation(S.Star(stacked=stacked, by_number=None, reports=None, fact=fact, dims=dims), labels=False)
     integrity.fail_on_violations(checks)
 
 
@@ -114,6 +116,37 @@ def current_star(spark: SparkSession, data_dir: str, since_year: int | None = No
     return read_star(spark, root, since_year, snap)
 
 
+def branch_model(spark: SparkSession, data_dir: str, root: str) -> bool:
+    """Commits the warehouse store's current model tables under ``root``
+    without copying when they are at least as new as its star; False when
+    there is no such model."""
+    main = store.default_root(spark, data_dir)
+    snap = store.snapshot(spark, main)
+    if not all(t in snap for t in MODEL_TABLES) or "fact" not in snap:
+        return False
+    if snap["model_fact"]["committed_at"] < snap["fact"]["committed_at"]:
+        return False
+    store.commit(spark, root, store.new_version(), {t: snap[t]["entries"] for t in MODEL_TABLES})
+    return True
+
+
+def branch_star(spark: SparkSession, data_dir: str, root: str) -> str:
+    """A base version of the star under ``root`` for a job that changes it
+    (refresh, renumbering, purge). When the warehouse store holds a fresh
+    build of ``data_dir``, its current entries are committed under ``root``
+    without copying a file (builds are immutable); otherwise the star is
+    built into ``root``. Returns the base version id."""
+    main = store.default_root(spark, data_dir)
+    snap = store.snapshot(spark, main)
+    if store.is_fresh(snap, spark, "fact", input_paths(data_dir)) and all(t in snap for t in (*STAR_TABLES, STAGING)):
+        version = store.new_version()
+        tables = (*STAR_TABLES, STAGING, QUARANTINE)
+        store.commit(spark, root, version, {t: snap[t]["entries"] for t in tables if t in snap})
+        return version
+    archive, current, districts = read_inputs(spark, data_dir)
+    return write_star(spark, archive, current, districts, root)
+
+
 def star_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full rebuild of the star from the inputs in ``data_dir`` into the
     session's warehouse store; returns the committed fact."""
@@ -156,12 +189,20 @@ def read_model_fact(spark: SparkSession, root: str) -> DataFrame:
     return df.select([F.col(f"`{c}`").alias(back.get(c, c)) for c in df.columns]).select(*model_plan.MODEL_COLUMNS)
 
 
-def model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Builds the star, then the reporting model over it; returns the
-    committed model fact."""
-    archive, current, districts = read_inputs(spark, data_dir)
+def ensure_star(spark: SparkSession, data_dir: str) -> str:
+    """The warehouse store root for ``data_dir``, holding a star at least as
+    new as the inputs (built now if it is missing or stale)."""
     root = store.default_root(spark, data_dir)
-    write_star(spark, archive, current, districts, root)
+    if not store.is_fresh(store.snapshot(spark, root), spark, "fact", input_paths(data_dir)):
+        archive, current, districts = read_inputs(spark, data_dir)
+        write_star(spark, archive, current, districts, root)
+    return root
+
+
+def model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shapes the reporting model over the current star (building the star
+    first when it is missing or stale); returns the committed model fact."""
+    root = ensure_star(spark, data_dir)
     write_model(spark, read_star(spark, root), root)
     return read_model_fact(spark, root)
 
@@ -211,9 +252,8 @@ def district_recode(spark: SparkSession, data_dir: str, mapping: DataFrame | Non
     """Renumbers districts (default: 101..199 become d + 10000) in the
     dimension and, cascading, in the fact; commits both and returns
     (crime_key, district) of the new fact."""
-    archive, current, districts = read_inputs(spark, data_dir)
     root = store.default_root(spark, data_dir, "recode")
-    write_star(spark, archive, current, districts, root)
+    branch_star(spark, data_dir, root)
     star = read_star(spark, root)
     if mapping is None:
         mapping = spark.range(101, 200).select(F.col("id").cast("smallint").alias("old"), (F.col("id") + 10000).cast("int").alias("new"))
@@ -228,9 +268,8 @@ def district_recode(spark: SparkSession, data_dir: str, mapping: DataFrame | Non
 def crime_code_purge(spark: SparkSession, data_dir: str, codes: Iterable[int] = (946,)) -> DataFrame:
     """Deletes crime types and, cascading, their reports; commits the new
     fact and crime dimension and returns (crime_key, main_crime)."""
-    archive, current, districts = read_inputs(spark, data_dir)
     root = store.default_root(spark, data_dir, "purge")
-    write_star(spark, archive, current, districts, root)
+    branch_star(spark, data_dir, root)
     star = read_star(spark, root)
     gone = spark.createDataFrame([(int(c),) for c in codes], "code smallint")
     changed = purge_members(star, "crime_dim", "main_crime", gone)

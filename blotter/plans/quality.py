@@ -126,11 +126,12 @@ def star_orphans(star: S.Star) -> DataFrame:
     return integrity.check_foreign_keys(star.fact, rels)
 
 
-def star_validation(star: S.Star) -> DataFrame:
+def star_validation(star: S.Star, labels: bool = True) -> DataFrame:
     """Every integrity check of the build with its violation count:
     primary keys of all eight tables, required fact columns, the seven
-    foreign keys, and crime codes with two descriptions. ``star`` should be
-    built without ``strict`` so duplicates are counted, not raised."""
+    foreign keys, and (with ``labels``) crime codes with two descriptions
+    across the raw extracts. ``star`` should be built without ``strict`` so
+    duplicates are counted, not raised."""
     parts = [integrity.check_primary_key(star.fact, "crime_key").select(F.lit("pk:fact").alias("check"), "violations")]
     for dim, key in S.DIMENSION_KEYS.items():
         parts.append(integrity.check_primary_key(star.dim(dim), key).select(F.lit(f"pk:{dim}").alias("check"), "violations"))
@@ -138,9 +139,10 @@ def star_validation(star: S.Star) -> DataFrame:
     parts.append(nn.select(F.concat(F.lit("notnull:"), F.col("column")).alias("check"), "violations"))
     fk = star_orphans(star)
     parts.append(fk.select(F.concat(F.lit("fk:"), F.col("relationship")).alias("check"), F.col("orphans").alias("violations")))
-    labels = S.crime_labels(star.stacked, strict=False)
-    label_count = labels.groupBy("crime").count().agg(F.count_if(F.col("count") > 1).cast("long").alias("violations"))
-    parts.append(label_count.select(F.lit("label:crime").alias("check"), "violations"))
+    if labels:
+        pairs = S.crime_labels(star.stacked, strict=False)
+        label_count = pairs.groupBy("crime").count().agg(F.count_if(F.col("count") > 1).cast("long").alias("violations"))
+        parts.append(label_count.select(F.lit("label:crime").alias("check"), "violations"))
     return integrity.union_checks(parts)
 
 

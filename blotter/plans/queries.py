@@ -16,6 +16,7 @@ from blotter.plans import jobs
 from blotter.plans import model as model_plan
 from blotter.plans import quality, reports
 from blotter.plans import star as S
+from blotter.sources import store
 from blotter.sources.extracts import read_inputs
 
 
@@ -47,6 +48,12 @@ def extract_union(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarantine of the committed build when it is fresh, else computed
+    from the raw inputs."""
+    root = store.default_root(spark, data_dir)
+    snap = store.snapshot(spark, root)
+    if jobs.QUARANTINE in snap and store.is_fresh(snap, spark, "fact", jobs.input_paths(data_dir)):
+        return store.read_current(spark, root, jobs.QUARANTINE, snap=snap).drop(jobs.LOAD_TIME)
     return S.quarantine(build_star(spark, data_dir))
 
 
@@ -83,7 +90,14 @@ def star_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def star_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.star_validation(build_star(spark, data_dir, strict=False))
+    """The integrity checks over the finished star (the committed build when
+    it is fresh), with the label check over the raw extracts."""
+    built = jobs.current_star(spark, data_dir)
+    if built is None:
+        return quality.star_validation(build_star(spark, data_dir, strict=False))
+    archive, current, _ = read_inputs(spark, data_dir)
+    built.stacked = S.stack_extracts(archive, current)
+    return quality.star_validation(built)
 
 
 def unknown_member_rates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -162,7 +162,7 @@ def weekly_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     returns the merged fact."""
     archive, current, districts, refresh = _inputs(spark, data_dir)
     root = store.default_root(spark, data_dir, "upsert")
-    base_version = jobs.write_star(spark, archive, current, districts, root)
+    base_version = jobs.branch_star(spark, data_dir, root)
     resolved = resolve(latest_pulls(refresh))
     labels = S.stack_extracts(archive, current).select(*rules.RAW_COLUMNS).unionByName(refresh.select(*rules.RAW_COLUMNS))
     apply_refresh(spark, root, resolved, base_version, labels, districts)
@@ -207,8 +207,9 @@ def incremental_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     fact."""
     archive, current, districts, refresh = _inputs(spark, data_dir)
     root = store.default_root(spark, data_dir, "incremental")
-    base_version = jobs.write_star(spark, archive, current, districts, root)
-    jobs.write_model(spark, jobs.read_star(spark, root), root)
+    base_version = jobs.branch_star(spark, data_dir, root)
+    if not jobs.branch_model(spark, data_dir, root):
+        jobs.write_model(spark, jobs.read_star(spark, root), root)
     before = {p: path for p, path in store.current_entries(spark, root, "fact")}
     resolved = resolve(latest_pulls(refresh))
     labels = S.stack_extracts(archive, current).select(*rules.RAW_COLUMNS).unionByName(refresh.select(*rules.RAW_COLUMNS))

@@ -437,13 +437,17 @@ def build_star(archive: DataFrame, current: DataFrame, districts: DataFrame, str
 
 def quarantine(star: Star) -> DataFrame:
     """Distinct raw rows kept out of the fact, with the first reason that
-    applies (``conflict`` when the report number has differing rows)."""
-    distinct_rows = star.stacked.select(*rules.RAW_COLUMNS).distinct()
-    conflicts = star.by_number.where(~F.col("lo").eqNullSafe(F.col("hi"))).select(
-        F.col("crime_key").alias("_conflict_key")
+    applies (``conflict`` when the report number has differing rows).
+
+    Only hash aggregations: distinct rows (combined map-side), then the
+    number of distinct rows per report number, joined back on the number."""
+    distinct_rows = star.stacked.select(*rules.RAW_COLUMNS).distinct().withColumn("_key", report_number("dr_no"))
+    versions = (
+        distinct_rows.where(F.col("_key").isNotNull())
+        .groupBy(F.col("_key").alias("_conflict_key"))
+        .agg(F.count(F.lit(1)).alias("_versions"))
+        .where(F.col("_versions") > 1)
     )
-    keyed = distinct_rows.withColumn("_key", report_number("dr_no"))
-    joined = keyed.join(conflicts, keyed["_key"] == conflicts["_conflict_key"], "left")
+    joined = distinct_rows.join(versions, distinct_rows["_key"] == versions["_conflict_key"], "left")
     reason = F.coalesce(rejection_reason(), F.when(F.col("_conflict_key").isNotNull(), F.lit("conflict")))
     return joined.select("dr_no", "date_rptd", "crm_cd", reason.alias("reason")).where(F.col("reason").isNotNull())
-

@@ -11,8 +11,12 @@ folders of the previous one, which is how a weekly merge rewrites only the
 years it touches. Old versions stay for rollback; removing them is left to
 the storage's retention policy.
 
-The store root comes from the caller; :func:`default_root` derives one from
-the session's ``spark.checkpoint.dir`` (shared storage on a cluster).
+The store root comes from the caller. :func:`default_root` derives one for
+the queries of an application from the session's checkpoint folder (Spark's
+per-application folder inside the shared ``spark.checkpoint.dir``), so the
+queries of one application share a build and another application never
+reads it by accident; a warehouse meant to outlive the application is
+written to a root the caller names.
 """
 
 from __future__ import annotations
@@ -42,19 +46,22 @@ _MANIFEST_SCHEMA = StructType(
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder (``spark.checkpoint.dir``).
+    """This application's checkpoint folder: Spark's per-application folder
+    inside the shared ``spark.checkpoint.dir``.
 
     On a local master with no setting, a folder under the working directory
     is set, as tests do; on a cluster the setting is required."""
-    value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if value:
-        return value.rstrip("/")
-    master = spark.sparkContext.master
-    if master.startswith("local"):
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    value = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    if not value:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder for builds and checkpoints")
         value = f"file:{os.getcwd()}/spark-checkpoints"
-        spark.sparkContext.setCheckpointDir(value)
-        return value
-    raise RuntimeError("set spark.checkpoint.dir to a shared folder for builds and checkpoints")
+    sc.setCheckpointDir(value)
+    return sc.getCheckpointDir().rstrip("/")
 
 
 _CODE_TAG: str | None = None
@@ -184,12 +191,13 @@ def write_partitioned(
     date_col: str = "report_date",
 ) -> list[tuple[str | None, str]]:
     """Writes a fact table partitioned by the year of ``date_col`` and
-    returns one manifest entry per year written. Rows are range-partitioned
-    by date first, so each task holds a contiguous span (one or two years,
-    few files) and the files carry tight date statistics for pushdown."""
+    returns one manifest entry per year written. No extra shuffle: each
+    task sorts its rows by year and date locally and writes one file per
+    year it holds, so files carry tight date statistics for pushdown."""
     path = f"{root}/{table}/{version}"
     out = df.withColumn(PARTITION_COLUMN, F.year(date_col))
-    out.repartitionByRange(F.col(date_col)).write.mode("errorifexists").partitionBy(PARTITION_COLUMN).parquet(path)
+    out = out.sortWithinPartitions(PARTITION_COLUMN, date_col)
+    out.write.mode("errorifexists").partitionBy(PARTITION_COLUMN).parquet(path)
     return [(part, f"{path}/{PARTITION_COLUMN}={part}") for part in written_partitions(df.sparkSession, path)]
 
 

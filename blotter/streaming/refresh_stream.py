@@ -74,7 +74,7 @@ def refresh_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     until the available rows are consumed, and returns the merged fact."""
     archive, current, districts = read_inputs(spark, data_dir)
     root = store.default_root(spark, data_dir, "stream")
-    base_version = jobs.write_star(spark, archive, current, districts, root)
+    base_version = jobs.branch_star(spark, data_dir, root)
     refresh_file = table_path(data_dir, "report_refresh")
     labels = S.stack_extracts(archive, current).select(*rules.RAW_COLUMNS).unionByName(
         read_refresh(spark, refresh_file).select(*rules.RAW_COLUMNS)
