@@ -37,25 +37,26 @@ def trimmed(c: Column | str) -> Column:
     return F.when(~is_missing(c), F.trim(c))
 
 
+# A control character that never occurs in report text, used to mark word
+# starts for ``initcap``.
+_WORD_MARK = "\u0001"
+
+
 def title_case(c: Column | str, separators: str = rules.TITLE_CASE_SEPARATORS) -> Column:
     """Lower-cases, then capitalises the first character and every character
     that follows one of ``separators``.
 
-    Unlike ``initcap`` this treats punctuation such as ``-`` and ``/`` as word
-    starts (``A-B/C``), while an apostrophe never starts a word (``O'neil``).
-    The text is split after each separator, each piece gets a capital first
-    letter, and the pieces are joined again.
+    Unlike plain ``initcap`` this treats punctuation such as ``-`` and ``/``
+    as word starts (``A-B/C``), while an apostrophe never starts a word
+    (``O'neil``). Each non-space separator is followed by a marker and a
+    space, native ``initcap`` capitalises after every space, and the markers
+    are removed again: three code-generated expressions, no lambda.
     """
     c = _col(c)
-    klass = "".join("\\" + ch if ch in "\\^]-[" else ch for ch in separators)
-    pieces = F.split(F.lower(c), f"(?<=[{klass}])")
-    return F.array_join(
-        F.transform(
-            pieces,
-            lambda p: F.concat(F.upper(F.substring(p, 1, 1)), F.substring(p, 2, 1 << 30)),
-        ),
-        "",
-    )
+    others = "".join(ch for ch in separators if ch != " ")
+    klass = "".join("\\" + ch if ch in "\\^]-[" else ch for ch in others)
+    marked = F.regexp_replace(F.lower(c), f"([{klass}])", "$1" + _WORD_MARK + " ")
+    return F.regexp_replace(F.initcap(marked), _WORD_MARK + " ", "")
 
 
 def squeeze_spaces(c: Column | str) -> Column:

@@ -96,7 +96,8 @@ def read_star(spark: SparkSession, root: str, since_year: int | None = None,
     staging = None
     if STAGING in snap:
         staging = store.read_current(spark, root, STAGING, min_partition=since_year, snap=snap)
-    return S.Star(stacked=None, by_number=None, reports=staging, fact=fact.select(*S.FACT_COLUMNS), dims=dims)
+    return S.Star(stacked=None, by_number=None, reports=staging, fact=fact.select(*S.FACT_COLUMNS), dims=dims,
+                  version=f"{root}@{'|'.join(snap[t]['version'] for t in STAR_TABLES if t in snap)}@{since_year}")
 
 
 def input_paths(data_dir: str) -> list[str]:

@@ -33,10 +33,22 @@ def load_star(spark: SparkSession, data_dir: str, since_year: int | None = None)
     return jobs.current_star(spark, data_dir, since_year) or build_star(spark, data_dir)
 
 
+_MODELS: dict[tuple, model_plan.Model] = {}
+
+
 def load_model(spark: SparkSession, data_dir: str) -> model_plan.Model:
     """The reporting model over the star for ``data_dir`` (only the fact
-    years the model keeps are read from a committed build)."""
-    return model_plan.build_model(load_star(spark, data_dir, rules.MODEL_START.year))
+    years the model keeps are read from a committed build). The model of a
+    committed build is shaped once per session and reused."""
+    star = jobs.current_star(spark, data_dir, rules.MODEL_START.year)
+    if star is None:
+        return model_plan.build_model(build_star(spark, data_dir))
+    key = (id(spark), star.version)
+    if key not in _MODELS:
+        if len(_MODELS) >= 16:
+            _MODELS.pop(next(iter(_MODELS)))
+        _MODELS[key] = model_plan.build_model(star)
+    return _MODELS[key]
 
 
 # ------------------------------------------------------------- raw extracts

@@ -403,6 +403,7 @@ class Star:
     reports: DataFrame
     fact: DataFrame
     dims: dict[str, DataFrame] = field(default_factory=dict)
+    version: str | None = None
 
     def dim(self, name: str) -> DataFrame:
         return self.dims[name]

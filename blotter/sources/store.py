@@ -245,8 +245,23 @@ def entries_at(spark: SparkSession, root: str, table: str, version: str) -> list
     return [(r["partition"], r["path"]) for r in rows]
 
 
+# DataFrames over committed folders, per session. A committed folder never
+# changes, so its file listing and schema are resolved once per session.
+_READ_CACHE: dict[tuple, DataFrame] = {}
+_READ_CACHE_LIMIT = 256
+
+
 def read_entries(spark: SparkSession, entries: list[tuple[str | None, str]], schema: StructType | None = None) -> DataFrame:
     """A table assembled from manifest entries (for example the current
     years of one version and the rewritten years of another)."""
+    paths = tuple(sorted(p for _, p in entries))
+    key = (id(spark), paths, schema.json() if schema is not None else None)
+    cached = _READ_CACHE.get(key)
+    if cached is not None:
+        return cached
     reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(*[p for _, p in entries])
+    df = reader.parquet(*paths)
+    if len(_READ_CACHE) >= _READ_CACHE_LIMIT:
+        _READ_CACHE.pop(next(iter(_READ_CACHE)))
+    _READ_CACHE[key] = df
+    return df
