@@ -12,7 +12,8 @@ staging, not from the raw scan and conflict aggregation.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,14 @@ STAGING = "_reports"
 QUARANTINE = "quarantine"
 
 
+def run_concurrently(tasks: Mapping[str, Callable[[], list]], workers: int = 4) -> dict[str, list]:
+    """Runs independent Spark writes from a few driver threads, so their
+    small jobs overlap instead of queueing; the first failure is raised."""
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: future.result() for name, future in futures.items()}
+
+
 def add_load_timestamp(df: DataFrame, at: dt.datetime | None = None, column: str = LOAD_TIME) -> DataFrame:
     """Stamps every row with one load time (the current local time when not
     given)."""
@@ -64,10 +73,11 @@ def write_star(spark: SparkSession, archive: DataFrame, current: DataFrame, dist
     entries[STAGING] = store.write_partitioned(full.reports, root, STAGING, version)
     staged = spark.read.parquet(*[p for _, p in entries[STAGING]]) if entries[STAGING] else full.reports.limit(0)
     written = star_from_staging(staged, full.stacked, districts)
-    entries["fact"] = store.write_partitioned(add_load_timestamp(written.fact, at), root, "fact", version)
+    tasks = {"fact": lambda: store.write_partitioned(add_load_timestamp(written.fact, at), root, "fact", version)}
     for name, dim in written.dims.items():
-        entries[name] = store.write_table(add_load_timestamp(dim, at), root, name, version)
-    entries[QUARANTINE] = store.write_table(add_load_timestamp(S.quarantine(full), at), root, QUARANTINE, version)
+        tasks[name] = lambda name=name, dim=dim: store.write_table(add_load_timestamp(dim, at), root, name, version)
+    tasks[QUARANTINE] = lambda: store.write_table(add_load_timestamp(S.quarantine(full), at), root, QUARANTINE, version)
+    entries.update(run_concurrently(tasks))
     _validate_written(spark, root, entries, full.stacked)
     store.commit(spark, root, version, entries)
     return version
@@ -169,13 +179,13 @@ def write_model(spark: SparkSession, star: S.Star, root: str, start: dt.date = r
     with display names and no load time, and the calendar."""
     version = store.new_version()
     built = model_plan.build_model(star, start)
-    entries = {
-        "model_fact": store.write_partitioned(display_names(built.fact), root, "model_fact", version, "Report Date"),
-        "calendar": store.write_table(built.calendar, root, "calendar", version),
+    tasks = {
+        "model_fact": lambda: store.write_partitioned(display_names(built.fact), root, "model_fact", version, "Report Date"),
+        "calendar": lambda: store.write_table(built.calendar, root, "calendar", version),
     }
     for name, lk in built.lookups.items():
-        entries[name] = store.write_table(lk.drop(LOAD_TIME) if LOAD_TIME in lk.columns else lk, root, name, version)
-    store.commit(spark, root, version, entries)
+        tasks[name] = lambda name=name, lk=lk: store.write_table(lk.drop(LOAD_TIME) if LOAD_TIME in lk.columns else lk, root, name, version)
+    store.commit(spark, root, version, run_concurrently(tasks))
     return version
 
 

@@ -148,10 +148,15 @@ def apply_refresh(
         fact_new = store.write_partitioned(jobs.add_load_timestamp(S.fact_from_reports(rewritten), at), root, "fact", version)
     entries = {jobs.STAGING: staging_entries, "fact": fact_keep + fact_new}
     star = jobs.star_from_staging(staged, label_rows, districts)
-    for name, dim in star.dims.items():
-        entries[name] = store.write_table(jobs.add_load_timestamp(dim, at), root, name, version)
+    tasks = {
+        name: (lambda name=name, dim=dim: store.write_table(jobs.add_load_timestamp(dim, at), root, name, version))
+        for name, dim in star.dims.items()
+    }
     quarantined = resolved.where(F.col("conflict")).select("crime_key", F.lit("conflict").alias("reason"))
-    entries["refresh_quarantine"] = store.write_table(jobs.add_load_timestamp(quarantined, at), root, "refresh_quarantine", version)
+    tasks["refresh_quarantine"] = lambda: store.write_table(
+        jobs.add_load_timestamp(quarantined, at), root, "refresh_quarantine", version
+    )
+    entries.update(jobs.run_concurrently(tasks))
     store.commit(spark, root, version, entries)
     return version
 
@@ -231,8 +236,9 @@ def write_model_years(spark: SparkSession, root: str, years: list[str], start: d
     new = store.write_partitioned(jobs.display_names(built.fact), root, "model_fact", version, "Report Date") if years else []
     entries = {"model_fact": keep + new}
     full = model_plan.build_model(star, start)
-    entries["calendar"] = store.write_table(full.calendar, root, "calendar", version)
+    tasks = {"calendar": lambda: store.write_table(full.calendar, root, "calendar", version)}
     for name, lk in full.lookups.items():
-        entries[name] = store.write_table(lk, root, name, version)
+        tasks[name] = lambda name=name, lk=lk: store.write_table(lk, root, name, version)
+    entries.update(jobs.run_concurrently(tasks))
     store.commit(spark, root, version, entries)
     return version
