@@ -105,6 +105,29 @@ def required_nulls(archive: DataFrame, current: DataFrame) -> DataFrame:
     return _unpivot(row, list(REQUIRED_RAW_COLUMNS), "column", {"nulls": ""})
 
 
+def victim_age_outliers(archive: DataFrame, current: DataFrame) -> DataFrame:
+    """Per extract and report year (of rows with a valid report date): raw
+    victim ages that the build repairs or drops: negative, zero, above 99,
+    missing and unparseable, next to all rows. One aggregation."""
+    stacked = S.stack_extracts(archive, current)
+    age = parse.whole_number("vict_age", "smallint")
+    rows = stacked.select(
+        "extract",
+        F.year(parse.report_date("date_rptd")).alias("year"),
+        age.alias("age"),
+        text.is_missing("vict_age").alias("missing"),
+        parse.fails(age, "vict_age").alias("unparseable"),
+    ).where(F.col("year").isNotNull())
+    return rows.groupBy("extract", "year").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("age") < 0).alias("negative"),
+        F.count_if(F.col("age") == 0).alias("zero"),
+        F.count_if(F.col("age") > 99).alias("over_99"),
+        F.count_if("missing").alias("missing"),
+        F.count_if("unparseable").alias("unparseable"),
+    )
+
+
 def crime_label_conflicts(archive: DataFrame, current: DataFrame) -> DataFrame:
     """Crime codes carrying two or more descriptions, before any fixed
     label, with rows and extracts per description."""

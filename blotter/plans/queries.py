@@ -89,6 +89,11 @@ def crime_label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.crime_label_conflicts(archive, current)
 
 
+def victim_age_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    archive, current, _ = read_inputs(spark, data_dir)
+    return quality.victim_age_outliers(archive, current)
+
+
 def crime_label_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     archive, current, _ = read_inputs(spark, data_dir)
     return quality.crime_label_pairs(archive, current)
@@ -245,6 +250,7 @@ victim_sex_by_cluster = _figure(reports.victim_sex_by_cluster)
 monthly_trend = _figure(reports.monthly_trend)
 quarterly_arrests = _figure(reports.quarterly_arrests)
 intersection_hotspots = _figure(reports.intersection_hotspots)
+arrest_rate_by_area_year = _figure(reports.arrest_rate_by_area_year)
 
 
 def geo_grid_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -535,6 +535,32 @@ LATEST_YEAR_TITLES_SQL = _MODEL + """SELECT CAST(year(max(report_date)) AS VARCH
 YEAR_RANGE_TITLE_SQL = _MODEL + """SELECT 'CRIME TREND [' || CAST(year(min(report_date)) AS VARCHAR) || '-'
   || CAST(year(max(report_date)) AS VARCHAR) || ']' AS title FROM model"""
 
+ARREST_RATE_BY_AREA_YEAR_SQL = _MODEL + """SELECT area, year, count(*) AS crimes, count(*) FILTER (WHERE status <= 2) AS arrests,
+  count(*) FILTER (WHERE status <= 2) / count(*) AS arrest_rate FROM wide GROUP BY area, year"""
+
+VICTIM_AGE_OUTLIERS_SQL = f"""WITH stacked AS (
+  SELECT 'archive' AS extract, * FROM reports_archive UNION ALL SELECT 'current' AS extract, * FROM reports_current
+), aged AS (
+  SELECT extract, year({_date('date_rptd')}) AS year, {_whole('vict_age', 'SMALLINT')} AS age,
+         {_missing('vict_age')} AS missing FROM stacked
+)
+SELECT extract, year, count(*) AS rows, count(*) FILTER (WHERE age < 0) AS negative, count(*) FILTER (WHERE age = 0) AS zero,
+  count(*) FILTER (WHERE age > 99) AS over_99, count(*) FILTER (WHERE missing) AS missing,
+  count(*) FILTER (WHERE NOT missing AND age IS NULL) AS unparseable
+FROM aged WHERE year IS NOT NULL GROUP BY extract, year"""
+
+REFRESH_QUARANTINE_SQL = f"""WITH valid AS (
+  SELECT {_whole('dr_no', 'BIGINT')} AS crime_key, pulled_at, {_RAW} FROM report_refresh
+  WHERE ({REASON_SQL}) IS NULL AND pulled_at IS NOT NULL
+), latest AS (
+  SELECT v.* FROM valid v JOIN (SELECT crime_key, max(pulled_at) AS t FROM valid GROUP BY crime_key) m
+    ON v.crime_key = m.crime_key AND v.pulled_at = m.t
+), versions AS (
+  SELECT crime_key, pulled_at, {_RAW}, count(*) AS copies FROM latest GROUP BY ALL
+)
+SELECT crime_key, pulled_at, status, status_desc, copies FROM versions
+WHERE crime_key IN (SELECT crime_key FROM versions GROUP BY crime_key HAVING count(*) > 1)"""
+
 # Query name -> reference SQL.
 ORACLE: dict[str, str] = {
     "star_build": STAR_FACT_SQL,
@@ -603,5 +629,8 @@ ORACLE: dict[str, str] = {
     "total_crimes_card": TOTAL_CRIMES_CARD_SQL,
     "total_arrests_card": TOTAL_ARRESTS_CARD_SQL,
     "latest_year_titles": LATEST_YEAR_TITLES_SQL,
+    "arrest_rate_by_area_year": ARREST_RATE_BY_AREA_YEAR_SQL,
+    "victim_age_outliers": VICTIM_AGE_OUTLIERS_SQL,
+    "refresh_quarantine": REFRESH_QUARANTINE_SQL,
     "year_range_title": YEAR_RANGE_TITLE_SQL,
 }

@@ -174,6 +174,24 @@ def weekly_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.read_star(spark, root).fact
 
 
+def refresh_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report numbers whose latest pull delivered two or more different
+    versions: one row per version with its status text and copies, so the
+    source can be asked to correct them. The conflicting keys come from the
+    per-report aggregation; only their rows are revisited."""
+    _, _, _, refresh = _inputs(spark, data_dir)
+    conflicts = resolve(latest_pulls(refresh)).where(F.col("conflict")).select(
+        F.col("crime_key").alias("_k"), F.col("pull_micros").alias("_t")
+    )
+    valid = refresh.where(S.rejection_reason().isNull() & F.col(PULL).isNotNull()).select(
+        S.report_number("dr_no").alias("crime_key"), _pull_micros().alias("_t"), PULL, *rules.RAW_COLUMNS
+    )
+    latest = valid.join(conflicts, (valid["crime_key"] == conflicts["_k"]) & (valid["_t"] == conflicts["_t"]), "left_semi")
+    return latest.groupBy("crime_key", PULL, *rules.RAW_COLUMNS).agg(F.count(F.lit(1)).alias("copies")).select(
+        "crime_key", PULL, "status", "status_desc", "copies"
+    )
+
+
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """(old status, new status, reports) for built reports that the refresh
     re-pulls, quarantined keys left out."""

@@ -311,6 +311,13 @@ def district_crime_density(model: Model, district_dim: DataFrame) -> DataFrame:
     )
 
 
+def arrest_rate_by_area_year(model: Model) -> DataFrame:
+    """Arrests per crime for each area and year: a rate within the group,
+    unlike the dashboard's arrest share, which divides by all arrests."""
+    agg = M.evaluate(_rows(model, "area", "status"), ["area", "year"], ["crimes", "arrests"])
+    return agg.withColumn("arrest_rate", F.col("arrests").cast("double") / F.col("crimes").cast("double"))
+
+
 def filter_context(
     model: Model,
     rows_by: Sequence[str],
