@@ -135,9 +135,18 @@ def apply_refresh(
     resolved = store.read_entries(spark, resolved_entries)
     current = store.read_entries(spark, cur_entries)
     base = store.read_entries(spark, base_entries)
-    years = touched_years(current, base, resolved)
-    merged_part = merge_staging(current, base, resolved).where(F.year("report_date").cast("string").isin(years))
-    new_staging = store.write_partitioned(merged_part, root, jobs.STAGING, version) if years else []
+    # Finding the touched years scans only key and date columns; the merge
+    # itself then opens just the folders of those years.
+    years = touched_years(current.select("crime_key", "report_date"), base.select("crime_key", "report_date"), resolved)
+    new_staging = []
+    if years:
+        cur_years = [(p, path) for p, path in cur_entries if p in years]
+        base_years = [(p, path) for p, path in base_entries if p in years]
+        current_part = store.read_entries(spark, cur_years) if cur_years else current.limit(0)
+        base_part = store.read_entries(spark, base_years) if base_years else base.limit(0)
+        merged = merge_staging(current_part, base_part, resolved)
+        merged_part = merged.where(F.year("report_date").cast("string").isin(years))
+        new_staging = store.write_partitioned(merged_part, root, jobs.STAGING, version)
     keep = [(p, path) for p, path in cur_entries if p not in years]
     staging_entries = keep + new_staging
     staged = store.read_entries(spark, staging_entries)
