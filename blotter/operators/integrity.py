@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from blotter.functions import text
+from blotter.operators import joins
 
 
 class IntegrityError(RuntimeError):
@@ -55,7 +56,7 @@ def check_foreign_keys(fact: DataFrame, relationships: Mapping[str, tuple[DataFr
     for i, name in enumerate(names):
         dim, key, fact_key = relationships[name]
         flag = f"_hit{i}"
-        members = dim.select(F.col(key).alias(f"_k{i}")).distinct().withColumn(flag, F.lit(True))
+        members = joins.small_side(dim.select(F.col(key).alias(f"_k{i}")).distinct().withColumn(flag, F.lit(True)))
         out = out.join(members, out[fact_key] == members[f"_k{i}"], "left").drop(f"_k{i}")
     counts = out.agg(*[F.count_if(F.col(f"_hit{i}").isNull()).alias(f"c{i}") for i in range(len(names))])
     return counts.select(
@@ -69,7 +70,7 @@ def cascade_update(fact: DataFrame, key: str, changes: DataFrame, old: str = "ol
     """Carries changed keys into the fact: rows whose ``key`` is an ``old``
     value take the matching ``new`` value; other rows are unchanged. The
     change list joins like a dimension (broadcast when small)."""
-    mapping = changes.select(F.col(old).alias("_old"), F.col(new).alias("_new"))
+    mapping = joins.small_side(changes.select(F.col(old).alias("_old"), F.col(new).alias("_new")))
     joined = fact.join(mapping, fact[key] == mapping["_old"], "left")
     return joined.withColumn(key, F.coalesce(F.col("_new").cast(fact.schema[key].dataType), F.col(key))).drop("_old", "_new")
 

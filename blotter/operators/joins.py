@@ -85,6 +85,7 @@ def range_lookup(
         F.col(hi).alias("_hi"),
         *attrs,
     )
+    bucketed = small_side(bucketed)
     left = df.withColumn("_bucket", F.floor(F.col(key) / block))
     cond = (
         (left["_bucket"] == bucketed["_bucket"])
@@ -97,7 +98,7 @@ def range_lookup(
 def repair_orphans(fact: DataFrame, dim: DataFrame, key: str, unknown: object) -> DataFrame:
     """Fact values of ``key`` that are NULL or have no member in ``dim``
     become ``unknown``."""
-    members = dim.select(F.col(key).alias("_member")).distinct()
+    members = small_side(dim.select(F.col(key).alias("_member")).distinct())
     joined = fact.join(members, fact[key] == members["_member"], "left")
     return joined.withColumn(key, F.coalesce(F.col("_member"), F.lit(unknown))).drop("_member")
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from blotter import rules
 from blotter.functions import classify, text
-from blotter.operators import cleaning, dimensions
+from blotter.operators import cleaning, dimensions, joins
 from blotter.plans.star import Star
 
 MODEL_COLUMNS: tuple[str, ...] = (
@@ -200,7 +200,7 @@ def wide(model: Model, columns: tuple[str, ...] | list[str] = WIDE_COLUMNS) -> D
         lkey = _LOOKUP_KEYS[name]
         if name == "sex_lookup":
             lk = lk.select("victim_sex", F.col("description_proper").alias("sex_description"))
-        side = lk.select(F.col(lkey).alias("_lk"), *attrs)
+        side = joins.small_side(lk.select(F.col(lkey).alias("_lk"), *attrs))
         key_col = F.col(fact_key).cast("long") if name == "weapon_lookup" else F.col(fact_key)
         out = out.join(side, key_col == side["_lk"], "inner").drop("_lk")
     return out.select(*columns)
