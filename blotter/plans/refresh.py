@@ -205,7 +205,7 @@ def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """(old status, new status, reports) for built reports that the refresh
     re-pulls, quarantined keys left out."""
     archive, current, districts, refresh = _inputs(spark, data_dir)
-    base = S.build_star(archive, current, districts)
+    base = jobs.current_star(spark, data_dir) or S.build_star(archive, current, districts)
     resolved = resolve(latest_pulls(refresh))
     new = S.fact_from_reports(winners(resolved)).select("crime_key", F.col("status").alias("new_status"))
     old = base.fact.select("crime_key", F.col("status").alias("old_status"))
@@ -217,7 +217,7 @@ def refresh_year_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per report year of the cleaned refresh rows: rows, distinct report
     numbers, and those not yet in the built fact."""
     archive, current, districts, refresh = _inputs(spark, data_dir)
-    base = S.build_star(archive, current, districts)
+    base = jobs.current_star(spark, data_dir) or S.build_star(archive, current, districts)
     distinct_rows = refresh.select(*rules.RAW_COLUMNS, PULL).distinct()
     cleaned = distinct_rows.where(S.rejection_reason().isNull()).select(
         S.report_number("dr_no").alias("crime_key"), F.year(S.parse.report_date("date_rptd")).alias("year")
