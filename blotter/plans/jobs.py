@@ -69,14 +69,15 @@ def write_star(spark: SparkSession, archive: DataFrame, current: DataFrame, dist
     at = at or load_time_now()
     version = store.new_version()
     full = S.build_star(archive, current, districts)
-    entries: dict[str, list] = {}
-    entries[STAGING] = store.write_partitioned(full.reports, root, STAGING, version)
+    entries = run_concurrently({
+        STAGING: lambda: store.write_partitioned(full.reports, root, STAGING, version),
+        QUARANTINE: lambda: store.write_table(add_load_timestamp(S.quarantine(full), at), root, QUARANTINE, version),
+    })
     staged = spark.read.parquet(*[p for _, p in entries[STAGING]]) if entries[STAGING] else full.reports.limit(0)
     written = star_from_staging(staged, full.stacked, districts)
     tasks = {"fact": lambda: store.write_partitioned(add_load_timestamp(written.fact, at), root, "fact", version)}
     for name, dim in written.dims.items():
         tasks[name] = lambda name=name, dim=dim: store.write_table(add_load_timestamp(dim, at), root, name, version)
-    tasks[QUARANTINE] = lambda: store.write_table(add_load_timestamp(S.quarantine(full), at), root, QUARANTINE, version)
     entries.update(run_concurrently(tasks))
     _validate_written(spark, root, entries, full.stacked)
     store.commit(spark, root, version, entries)
