@@ -6,7 +6,6 @@ code generation; none needs a Python UDF.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -82,8 +81,3 @@ def replace_text(c: Column | str, pairs: Iterable[tuple[str, str]]) -> Column:
 def before_delimiter(c: Column | str, delimiter: str = " ") -> Column:
     """Text before the first ``delimiter`` (the whole value if it has none)."""
     return F.substring_index(_col(c), delimiter, 1)
-
-
-def regex_literal(text: str) -> str:
-    """``text`` escaped for use inside a Java regular expression."""
-    return re.escape(text)

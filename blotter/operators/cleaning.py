@@ -79,12 +79,6 @@ def override_label(df: DataFrame, key: str, label: str, fixes: Mapping[object, s
     return df.withColumn(label, expr.otherwise(F.col(label)))
 
 
-def repair_age_expr(c: Column | str) -> Column:
-    """Absolute age, with 0 turned into NULL."""
-    c = text._col(c)
-    return F.when(c != 0, F.abs(c))
-
-
 def repair_age(df: DataFrame, col: str) -> DataFrame:
     """Flips negative ages and turns 0 into NULL (type kept)."""
     return df.withColumn(col, F.when(F.col(col) != 0, F.abs(F.col(col))))
@@ -123,5 +117,5 @@ def apply_types(df: DataFrame, schema: Mapping[str, str]) -> DataFrame:
     """Casts text columns to their final types with failure-safe parsers
     (``long``, ``int``, ``short``, ``double``, ``date``, ``string``).
     Values that do not parse become NULL; count them first with
-    :func:`blotter.operators.integrity.cast_failures`."""
+    :func:`blotter.plans.quality.cast_failures`."""
     return df.withColumns({c: _PARSERS[t](c) for c, t in schema.items()})

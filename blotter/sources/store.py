@@ -232,10 +232,6 @@ def read_current(spark: SparkSession, root: str, table: str, schema: StructType
     return read_entries(spark, entries, schema)
 
 
-def has_table(spark: SparkSession, root: str, table: str) -> bool:
-    return table in snapshot(spark, root)
-
-
 def entries_at(spark: SparkSession, root: str, table: str, version: str) -> list[tuple[str | None, str]]:
     """(partition, path) entries that ``version`` committed for ``table``."""
     manifest = _read_manifest(spark, root)
