@@ -262,6 +262,11 @@ def district_crime_density(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.district_crime_density(model_plan.build_model(star), star.dim("district_dim"))
 
 
+def district_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    star = load_star(spark, data_dir, rules.MODEL_START.year)
+    return reports.district_coverage(load_model(spark, data_dir), star.dim("district_dim"))
+
+
 def report_filter_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dashboard visual: crimes, arrests and juvenile arrests per area for
     female victims in 2022 and 2023, cross-highlighted by the Assault

@@ -561,6 +561,12 @@ REFRESH_QUARANTINE_SQL = f"""WITH valid AS (
 SELECT crime_key, pulled_at, status, status_desc, copies FROM versions
 WHERE crime_key IN (SELECT crime_key FROM versions GROUP BY crime_key HAVING count(*) > 1)"""
 
+DISTRICT_COVERAGE_SQL = _MODEL + """, years AS (SELECT unnest(range(min(year), max(year) + 1)) AS year FROM wide),
+members AS (SELECT district, area, bureau FROM district_dim WHERE district <> 0),
+seen AS (SELECT DISTINCT district, year FROM wide)
+SELECT y.year, m.district, m.area, m.bureau FROM members m CROSS JOIN years y
+WHERE NOT EXISTS (SELECT 1 FROM seen s WHERE s.district = m.district AND s.year = y.year)"""
+
 # Query name -> reference SQL.
 ORACLE: dict[str, str] = {
     "star_build": STAR_FACT_SQL,
@@ -632,5 +638,6 @@ ORACLE: dict[str, str] = {
     "arrest_rate_by_area_year": ARREST_RATE_BY_AREA_YEAR_SQL,
     "victim_age_outliers": VICTIM_AGE_OUTLIERS_SQL,
     "refresh_quarantine": REFRESH_QUARANTINE_SQL,
+    "district_coverage": DISTRICT_COVERAGE_SQL,
     "year_range_title": YEAR_RANGE_TITLE_SQL,
 }

@@ -17,6 +17,7 @@ from pyspark.sql.window import Window
 
 from blotter import rules
 from blotter.functions import classify, labels
+from blotter.operators import joins
 from blotter.operators import measures as M
 from blotter.operators import ranking
 from blotter.plans.model import Model, wide
@@ -318,6 +319,25 @@ def arrest_rate_by_area_year(model: Model) -> DataFrame:
     return agg.withColumn("arrest_rate", F.col("arrests").cast("double") / F.col("crimes").cast("double"))
 
 
+def district_coverage(model: Model, district_dim: DataFrame) -> DataFrame:
+    """Districts of the dimension (the unknown member aside) with no model
+    report in a year of the model span: candidates for retired or
+    renumbered districts. The district-by-year grid is generated per
+    district from the span of the aggregated counts (no join), then the
+    years with reports are removed by an anti join on aggregated rows."""
+    counts = _rows(model, "district").groupBy("district", F.make_date("year", F.lit(1), F.lit(1)).alias("y")).agg(
+        M.crimes().alias("crimes")
+    )
+    members = district_dim.select("district", F.lit(None).cast("date").alias("y"), F.lit(0).cast("long").alias("crimes"))
+    grid = M.dense_periods(counts.unionByName(members), ["district"], "y", "1 year")
+    grid = grid.where(F.col("district") != F.lit(rules.UNKNOWN_DISTRICT))
+    seen = counts.select(F.col("district").alias("_d"), F.col("y").alias("_y"))
+    empty = grid.join(seen, (grid["district"] == seen["_d"]) & (grid["y"] == seen["_y"]), "left_anti")
+    attrs = joins.small_side(district_dim.select(F.col("district").alias("_d"), "area", "bureau"))
+    out = empty.join(attrs, empty["district"] == attrs["_d"], "inner")
+    return out.select(F.year("y").alias("year"), "district", "area", "bureau")
+
+
 def filter_context(
     model: Model,
     rows_by: Sequence[str],
