@@ -215,10 +215,10 @@ def group_similar(docs: DataFrame) -> DataFrame:
     outlines = written(_outlines(docs))
     equal = outlines.where("n_shingles > 0").groupBy("n_shingles", "sum", "xor").agg(F.min("doc_id").alias("same"))
     equal = saved(equal)
-    chosen = outlines.join(equal.select(F.col("same").alias("doc_id")), "doc_id", "left_semi")
-    possible = _possible(chosen.dropDuplicates(["doc_id"]))
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(possible, "doc_id", "left_semi")
-    sets = written(_full_sets(texts).dropDuplicates(["doc_id"]))
+    # Copies find each other here; of those, only the first document goes on.
+    possible = _possible(outlines).join(equal.select(F.col("same").alias("doc_id")), "doc_id", "left_semi")
+    texts = docs.select(F.col("doc_id").cast("long"), "text").join(saved(possible), "doc_id", "left_semi")
+    sets = written(_full_sets(texts.dropDuplicates(["doc_id"])))
     groups = components(_links(sets)).withColumnsRenamed({"node": "same", "component": "label"})
     return (
         outlines.drop("first").join(equal, ["n_shingles", "sum", "xor"], "left").join(groups, "same", "left")
