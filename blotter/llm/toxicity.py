@@ -120,7 +120,7 @@ def score_documents(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES
         return at, weights / (np.linalg.norm(weights) or 1)
 
     known = rows.join(F.broadcast(chosen), "doc_id").orderBy("doc_id").toPandas()
-    weights = np.zeros((len(known), len(place)), np.float32)
+    weights = np.zeros((len(known), max(len(place), 1)), np.float32)
     for row, words in zip(weights, known["words"], strict=True):
         at, w = vector(list(words))
         row[at] = w
