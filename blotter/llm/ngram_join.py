@@ -123,13 +123,18 @@ def _full_sets(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(full, "doc_id long, shingles array<long>")
 
 
-def _possible(outlines: DataFrame) -> DataFrame:
-    """Documents that can have a partner, judged by their first hashes."""
+def _possible(outlines: DataFrame, equal: DataFrame) -> DataFrame:
+    """Documents that can have a partner, judged by their first hashes.
+    ``equal`` has the first document of each class of equal sets as ``same``
+    and the number of its ``copies``; only these documents are returned."""
     first = outlines.select("doc_id", "n_shingles", F.explode("first").alias("h"))
-    shared = first.groupBy("h").agg(F.count("*").alias("uses")).where("uses > 1").select("h")
-    # Similar sets of n and m elements share min(n, m) // 20 + 1 of them, and m >= 0.8 n.
-    found = first.join(shared, "h").groupBy("doc_id", "n_shingles").agg(F.count("*").alias("hits"))
-    return found.where(F.col("hits") >= F.floor(F.col("n_shingles") * SIMILAR / 2000) + 1).select("doc_id")
+    shared = first.groupBy("h").agg(F.count("*").cast("int").alias("uses")).where("uses > 1")
+    found = first.join(shared, "h").groupBy("doc_id", "n_shingles").agg(F.collect_list("uses").alias("uses"))
+    # A hash that only the document's own copies have doesn't count. Similar sets of
+    # n and m elements share min(n, m) // 20 + 1 of these hashes, and m >= 0.8 n.
+    own = equal.select(F.col("same").alias("doc_id"), "copies")
+    hits = F.size(F.filter("uses", lambda n: n > F.col("copies")))
+    return found.join(own, "doc_id").where(hits >= F.floor(F.col("n_shingles") * SIMILAR / 2000) + 1).select("doc_id")
 
 
 def _index(sets: DataFrame) -> DataFrame:
@@ -213,15 +218,16 @@ def group_similar(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles and component_id (the smallest doc_id that links
     lead to, itself included) of every document. ``docs`` has doc_id and text."""
     outlines = written(_outlines(docs))
-    equal = outlines.where("n_shingles > 0").groupBy("n_shingles", "sum", "xor").agg(F.min("doc_id").alias("same"))
+    equal = outlines.where("n_shingles > 0").groupBy("n_shingles", "sum", "xor").agg(
+        F.min("doc_id").alias("same"), F.count("*").alias("copies")
+    )
     equal = saved(equal)
-    # Copies find each other here; of those, only the first document goes on.
-    possible = _possible(outlines).join(equal.select(F.col("same").alias("doc_id")), "doc_id", "left_semi")
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(saved(possible), "doc_id", "left_semi")
+    possible = saved(_possible(outlines, equal))
+    texts = docs.select(F.col("doc_id").cast("long"), "text").join(possible, "doc_id", "left_semi")
     sets = written(_full_sets(texts.dropDuplicates(["doc_id"])))
     groups = components(_links(sets)).withColumnsRenamed({"node": "same", "component": "label"})
     return (
-        outlines.drop("first").join(equal, ["n_shingles", "sum", "xor"], "left").join(groups, "same", "left")
+        outlines.drop("first").join(equal.drop("copies"), ["n_shingles", "sum", "xor"], "left").join(groups, "same", "left")
         .select("doc_id", "n_shingles", F.coalesce("label", "same", "doc_id").alias("component_id"))
     )
 
