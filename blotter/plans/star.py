@@ -178,7 +178,7 @@ def fact_from_reports(reports: DataFrame) -> DataFrame:
         "report_date",
         F.coalesce("district", F.lit(rules.UNKNOWN_DISTRICT).cast("smallint")).alias("district"),
         "main_crime",
-        F.when(F.col("age_raw") != 0, F.abs(F.col("age_raw").cast("int"))).cast("smallint").alias("victim_age"),
+        F.when(F.col("age_raw") != 0, F.abs(F.col("age_raw").cast("int"))).try_cast("smallint").alias("victim_age"),
         F.when(sex.isin(list(rules.SEX_LABELS)), sex).otherwise(F.lit(rules.UNKNOWN_SEX)).alias("victim_sex"),
         F.when(descent.isNull() | descent.isin(list(rules.ETHNICITY_NOT_RECORDED)), F.lit(rules.UNKNOWN_ETHNICITY))
         .otherwise(descent)

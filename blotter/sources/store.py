@@ -28,6 +28,7 @@ import re
 import uuid
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
@@ -206,7 +207,10 @@ def written_partitions(spark: SparkSession, path: str) -> list[str]:
     its file listing (no job runs)."""
     try:
         files = spark.read.parquet(path).inputFiles()
-    except Exception:
+    except AnalysisException as error:
+        # A table without rows has no file; any other failure must stop the commit.
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
         return []
     found = {m.group(1) for f in files if (m := re.search(rf"/{PARTITION_COLUMN}=([^/]+)/", f))}
     return sorted(found)
