@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 from blotter.llm import hashing
 from blotter.llm.components import components
 from blotter.llm.saving import saved, written
+from blotter.llm.selection import one_of_each_id, with_ids, without_ids
 
 WIDTH = 5
 #: Similarity in percent.
@@ -223,8 +224,8 @@ def group_similar(docs: DataFrame) -> DataFrame:
     )
     equal = saved(equal)
     possible = saved(_possible(outlines, equal))
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(possible, "doc_id", "left_semi")
-    sets = written(_full_sets(texts.dropDuplicates(["doc_id"])))
+    texts = with_ids(docs.select(F.col("doc_id").cast("long"), "text"), possible)
+    sets = written(_full_sets(one_of_each_id(texts)))
     groups = components(_links(sets)).withColumnsRenamed({"node": "same", "component": "label"})
     return (
         outlines.drop("first").join(equal.drop("copies"), ["n_shingles", "sum", "xor"], "left").join(groups, "same", "left")
@@ -234,7 +235,6 @@ def group_similar(docs: DataFrame) -> DataFrame:
 
 def keep_one(docs: DataFrame) -> DataFrame:
     """One document of each group of similar ones, with its own columns:
-    the one with the smallest doc_id."""
-    groups = group_similar(docs)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    the one with the smallest doc_id. Rows without a doc_id go."""
+    others = saved(group_similar(docs).where("doc_id != component_id").select("doc_id").distinct())
+    return one_of_each_id(without_ids(docs.where("doc_id is not null"), others)).select(docs.columns)
