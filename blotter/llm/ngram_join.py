@@ -67,7 +67,8 @@ def _sets(texts: list[str | None]) -> Iterator[np.ndarray]:
     last = np.searchsorted(start, ends)
     for a, b in zip([0, *last[:-1].tolist()], last.tolist(), strict=True):
         if b - a >= WIDTH:
-            yield np.unique(runs[a : b - WIDTH + 1])
+            found = np.sort(runs[a : b - WIDTH + 1])
+            yield found[np.diff(found, prepend=~found[:1]) != 0]
         elif b > a:
             yield hashing.mixed((words[a:b] * _PLACES[: b - a]).sum(keepdims=True) + _PLACES[b - a])
         else:
