@@ -9,6 +9,8 @@ inside a plan instead, raising at run time without an extra job.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,17 +25,12 @@ class IntegrityError(RuntimeError):
 
 
 def check_primary_key(df: DataFrame, key: str | Sequence[str]) -> DataFrame:
-    """One row: ``violations`` = rows whose key is NULL plus rows of keys
-    occurring more than once."""
+    """One row: ``violations`` = keys that occur more than once or are NULL
+    (in any of their columns)."""
     keys = [key] if isinstance(key, str) else list(key)
-    any_null = F.greatest(*[F.col(k).isNull().cast("int") for k in keys]) if len(keys) > 1 else F.col(keys[0]).isNull().cast("int")
-    per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.max(any_null).alias("_null"))
-    return per_key.agg(
-        F.coalesce(
-            F.sum(F.when(F.col("_null") == 1, F.col("_n")).when(F.col("_n") > 1, F.col("_n")).otherwise(0)),
-            F.lit(0),
-        ).cast("long").alias("violations")
-    )
+    missing = reduce(or_, [F.col(k).isNull() for k in keys])
+    per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    return per_key.agg(F.count_if(missing | (F.col("_n") > 1)).alias("violations"))
 
 
 def check_not_null(df: DataFrame, cols: Sequence[str]) -> DataFrame:

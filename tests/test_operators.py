@@ -88,7 +88,7 @@ def test_calendar_covers_whole_years(spark):
 
 def test_primary_key_and_not_null_checks(spark):
     df = spark.createDataFrame([(1, "a"), (1, "b"), (2, None), (None, "c")], "k int, v string")
-    assert rows(integrity.check_primary_key(df, "k")) == [(3,)]
+    assert rows(integrity.check_primary_key(df, "k")) == [(2,)]
     assert rows(integrity.check_not_null(df, ["k", "v"])) == [("k", 1), ("v", 1)]
 
 
