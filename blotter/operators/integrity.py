@@ -66,8 +66,10 @@ def check_foreign_keys(fact: DataFrame, relationships: Mapping[str, tuple[DataFr
 def cascade_update(fact: DataFrame, key: str, changes: DataFrame, old: str = "old", new: str = "new") -> DataFrame:
     """Carries changed keys into the fact: rows whose ``key`` is an ``old``
     value take the matching ``new`` value; other rows are unchanged. The
-    change list joins like a dimension (broadcast when small)."""
-    mapping = joins.small_side(changes.select(F.col(old).alias("_old"), F.col(new).alias("_new")))
+    change list joins like a dimension (broadcast when small). The job fails
+    if it lists an ``old`` value twice, as that would multiply fact rows."""
+    listed = changes.select(F.col(old).alias("_old"), F.col(new).alias("_new"))
+    mapping = joins.small_side(guard_unique(listed, "_old", "a changed key is listed twice"))
     joined = fact.join(mapping, fact[key] == mapping["_old"], "left")
     return joined.withColumn(key, F.coalesce(F.col("_new").cast(fact.schema[key].dataType), F.col(key))).drop("_old", "_new")
 

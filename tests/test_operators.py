@@ -104,6 +104,8 @@ def test_cascade_update_and_delete(spark):
     fact = spark.createDataFrame([(1, 101), (2, 150), (3, 300)], "key long, district int")
     changes = spark.createDataFrame([(101, 10101), (150, 10150)], "old int, new int")
     assert rows(integrity.cascade_update(fact, "district", changes), ["key"]) == [(1, 10101), (2, 10150), (3, 300)]
+    with pytest.raises(PySparkException, match="listed twice"):
+        integrity.cascade_update(fact, "district", changes.union(changes)).collect()
     gone = spark.createDataFrame([(300,)], "district int")
     assert rows(integrity.cascade_delete(fact, gone, "district"), ["key"]) == [(1, 101), (2, 150)]
 
