@@ -3,12 +3,18 @@
 Fixed base rules reject texts of a few words and texts that repeat
 themselves. Further rules measure a text (symbols for each word, repeated
 lines, repeated words, length of words) and reject it above a cutoff. The
-cutoffs come from labelled documents: for each language and rule, a cutoff of
-a fixed grid may be used only if an exact binomial test shows that it rejects
-at most ``max_false_rejects`` of the good documents. The error probability
-``alpha`` is shared among all tests (Bonferroni) and the allowed rejections
-among the rules, so the guarantee holds for all rules of a language together.
-The grid is fixed beforehand, so every labelled document serves as holdout.
+cutoffs come from labelled documents. For each language they are tightened in
+a fixed order: rule by rule, each from its highest cutoff to its lowest. A
+step that finds no further bad document is left out. After each step an exact
+binomial test asks whether all rules together reject at most
+``max_false_rejects`` of the good documents, and the last step that passes
+counts. Rejections only grow along the order, so one error probability covers
+all steps of a language; ``alpha`` is shared among the languages. Steps are
+left out by looking at bad documents alone and the tests count good ones, so
+every labelled document serves as holdout.
+
+By default a language needs 459 good documents for its first cutoff; with
+fewer, even no wrong rejection at all proves too little.
 
 Null texts count as empty and are rejected. Languages outside ``languages``
 (null included) share one stratum. Repeated rows are judged alike. Without
@@ -110,29 +116,37 @@ def fit_cutoffs(
     alpha: float = 0.05,
 ) -> DataFrame:
     """One row for each stratum with a cutoff for each rule, null where none
-    is proven safe or none finds a bad document.
+    is proven safe or none finds a further bad document.
 
     ``measured``: labelled documents with stratum, quality (1 good, 0 bad),
     base_failed and the measures; those that fail the base rules don't count.
     """
-    tests = [(r, c) for r in rules for c in r.grid]
-    above = [F.expr(r.measure) > c for r, c in tests]
-    passed = ~F.col("base_failed")
-    good, bad = passed & (F.col("quality") == 1), passed & (F.col("quality") == 0)
-    counts = measured.groupBy("stratum").agg(
-        F.count_if(good).alias("n_good"),
-        F.array(*[
-            F.struct(
-                F.lit(r.name).alias("rule"), F.lit(float(c)).alias("cutoff"),
-                F.count_if(good & x).alias("wrong"), F.count_if(bad & x).alias("right"),
-            )
-            for (r, c), x in zip(tests, above, strict=True)
-        ]).alias("tests"),
-    ).select("stratum", "n_good", F.inline("tests"))
-    chance = _binomial_cdf(F.col("wrong"), F.col("n_good"), max_false_rejects / len(rules))
-    proven = counts.where((F.col("right") > 0) & (chance <= alpha / (len(tests) * strata)))
-    best = lambda r: F.max(F.when(F.col("rule") == r.name, F.struct("right", "cutoff")))["cutoff"]
-    return proven.groupBy("stratum").agg(*[best(r).alias(f"cut_{r.name}") for r in rules])
+    steps = [(r, c) for r in rules for c in sorted(r.grid, reverse=True)]
+    hits = F.array_compact(F.array(*[F.when(F.expr(r.measure) > c, F.lit(i)) for i, (r, c) in enumerate(steps)]))
+    # Few patterns of steps occur, however many documents there are.
+    patterns = measured.where(~F.col("base_failed")).groupBy("stratum", "quality", hits.alias("hits")).agg(
+        F.count("*").alias("n")
+    )
+    good = F.col("quality") == 1
+    strata_rows = patterns.groupBy("stratum").agg(
+        F.sum(F.when(good, F.col("n"))).alias("n_good"),
+        F.collect_list(F.when(good, F.struct("hits", "n"))).alias("good"),
+        F.sort_array(F.collect_set(F.when(F.col("quality") == 0, F.get("hits", F.lit(0))))).alias("useful"),
+    )
+    taken = F.filter("useful", lambda i: i <= F.col("step"))
+    wrong = F.aggregate(
+        "good", F.lit(0).cast("long"),
+        lambda total, g: total + F.when(F.arrays_overlap(g["hits"], F.col("taken")), g["n"]).otherwise(0),
+    )
+    tested = strata_rows.select("*", F.explode("useful").alias("step")).withColumn("taken", taken).select(
+        "stratum", "n_good", "step", "taken", wrong.alias("wrong")
+    )
+    chance = _binomial_cdf(F.col("wrong"), F.col("n_good"), max_false_rejects)
+    proven = tested.where(chance <= alpha / strata).groupBy("stratum").agg(F.max_by("taken", "step").alias("taken"))
+    cutoff = lambda rule: F.array_min(F.array_compact(F.array(*[
+        F.when(F.array_contains("taken", i), F.lit(float(c))) for i, (r, c) in enumerate(steps) if r == rule
+    ])))
+    return proven.select("stratum", *[cutoff(r).alias(f"cut_{r.name}") for r in rules])
 
 
 def judge(

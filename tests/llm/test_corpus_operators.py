@@ -149,6 +149,19 @@ def test_cutoffs_need_enough_proof(spark):
 
     assert cutoffs(200) == []
     assert cutoffs(6000)[0].cut_symbols == 0.6
+    assert cutoffs(458) == []
+    assert cutoffs(459)[0].cut_symbols == 0.6
+
+
+def test_cutoffs_hold_for_all_rules_together(spark):
+    # Each rule alone rejects 8 of 2000 good documents, both together 16.
+    rows = [("en", 1, 80 * (i < 8), 30 * (8 <= i < 16)) for i in range(2000)]
+    rows += [("en", 0, 80, 0), ("en", 0, 0, 30)]
+    frame = spark.createDataFrame(rows, "stratum string, quality int, n_symbols long, n_dup_lines long").selectExpr(
+        "*", "100L n_words", "400L word_chars", "0L n_repeat_words", "false base_failed"
+    )
+    found = quality_rules.fit_cutoffs(frame).first()
+    assert (found.cut_symbols, found.cut_repeated_lines) == (0.6, None)
 
 
 def test_url_rules(spark):
