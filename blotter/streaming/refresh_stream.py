@@ -39,6 +39,17 @@ def refresh_source(spark: SparkSession, folder: str, pattern: str | None = None,
     return reader.parquet(folder)
 
 
+def table_source(spark: SparkSession, path: str) -> DataFrame:
+    """The re-pulls of the table at ``path``, a folder of part files or a
+    single file, as a stream. Streams read folders only, so a single file is
+    picked out of its parent by name."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.getFileStatus(hadoop_path).isDirectory():
+        return refresh_source(spark, path)
+    return refresh_source(spark, os.path.dirname(path), os.path.basename(path))
+
+
 def start_refresh_stream(
     spark: SparkSession,
     source: DataFrame,
@@ -79,7 +90,7 @@ def refresh_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = S.stack_extracts(archive, current).select(*rules.RAW_COLUMNS).unionByName(
         read_refresh(spark, refresh_file).select(*rules.RAW_COLUMNS)
     )
-    source = refresh_source(spark, os.path.dirname(refresh_file), os.path.basename(refresh_file))
+    source = table_source(spark, refresh_file)
     query = start_refresh_stream(spark, source, root, base_version, labels, districts)
     query.awaitTermination()
     return jobs.read_star(spark, root).fact

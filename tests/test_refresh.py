@@ -126,6 +126,21 @@ def test_stream_resumes_after_a_stop_and_matches_the_batch_merge(spark, scratch_
     assert streamed[2000000000001]["status"] == 1
 
 
+def test_stream_reads_a_table_of_part_files_or_a_single_file(spark, scratch_dir):
+    archive, current, districts, refresh = frames(spark)
+    expected = fact_rows(R.merged_star(archive, current, districts, refresh)[0].fact)
+    for kind in ("folder", "file"):
+        data_dir = os.path.join(scratch_dir, kind)
+        for name, table in (("reports_archive", archive), ("reports_current", current), ("reporting_districts", districts)):
+            table.write.parquet(f"{data_dir}/{name}.parquet")
+        path = f"{data_dir}/report_refresh.parquet"
+        if kind == "folder":
+            refresh.repartition(3).write.parquet(path)
+        else:
+            refresh.toPandas().to_parquet(path, coerce_timestamps="us")
+        assert fact_rows(stream.refresh_stream(spark, data_dir)) == expected
+
+
 def test_status_transitions_and_year_impact_on_the_sample(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.001")
     transitions = R.status_transitions(spark, data_dir)
