@@ -1,22 +1,25 @@
 """Toxicity scores from the nearest labelled examples.
 
-The vocabulary is the words and word stems that labelled toxic documents use
-far more often than others. Documents and examples are compared by exact TF-IDF cosine over
-these words; the document frequencies count the whole corpus. An index holds,
-for each word and block of examples, the largest weight, which bounds the
-similarity of all examples in a block, so blocks that can't hold a neighbour
-are skipped without changing the result. The nearest examples vote with their
-similarity, smoothed towards the share of toxic examples.
-
-Words are runs of letters, without case. A document without any vocabulary
-word (null and empty texts too) has no neighbours and gets the share of toxic
-examples among such examples. Without labelled rows every score is 0.
+Documents and examples are compared by TF-IDF cosine over all words and word
+stems of the examples. Each word also weighs by how telling it is: how far, in
+standard errors, its share of toxic examples is from that of all examples. The
+document frequencies count the whole corpus. The nearest examples vote with
+their similarity, smoothed towards the share of toxic examples.
+
+Words that many examples share are compared as one dense matrix, the others
+through lists of the examples that have them; together that is every word.
+
+Words are runs of letters, without case. A document without any word of the
+examples (null and empty texts too) has no neighbours and gets the share of
+toxic examples among such examples. Without labelled rows every score is 0.
 Repeated rows are scored alike.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterator, Sequence
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -24,120 +27,185 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.llm.saving import saved
-from blotter.llm.words import let
 
-#: Bounds of the model: labelled rows used, and words of the vocabulary.
-EXAMPLES, VOCABULARY = 20_000, 500
-NEIGHBOURS, BLOCK = 25, 64
+#: Labelled rows that the model uses at most.
+EXAMPLES = 20_000
+NEIGHBOURS, BATCH = 25, 128
 PRIOR_WEIGHT = 3.0
 STEM = 4
-
-
-def terms(text: Column) -> Column:
-    """The words of a text, and their stems: the first STEM letters and ``-``."""
-    words = F.split(F.lower(F.coalesce(text, F.lit(""))), r"\P{L}+")
-    return let(words, lambda ws: F.concat(
-        ws, F.transform(ws, lambda w: F.concat(F.substring(w, 1, STEM), F.lit("-")))
-    ))
-
-
-def toxic_words(examples: DataFrame, size: int = VOCABULARY) -> list[str]:
-    """Words of ``examples`` (text, toxic) whose share of toxic documents is
-    high beyond chance (seven standard errors), the most telling first."""
-    words = examples.select("toxic", F.explode(F.array_distinct(terms(F.col("text")))).alias("word"))
-    counts = words.where("word not in ('', '-')").groupBy("word").agg(
-        F.count("*").alias("n"), F.sum("toxic").alias("k")
-    )
-    share = examples.agg(F.avg("toxic").alias("p"))
-    n, k, p = F.col("n"), F.col("k"), F.col("p")
-    z = (k - n * p) / F.sqrt(n * p * (1 - p) + 1)
-    found = counts.join(F.broadcast(share)).where((z > 7) & (k >= 3 * n * p)).orderBy(z.desc(), "word")
-    return [r.word for r in found.select("word").limit(size).collect()]
+#: Share of examples from which a word counts as common; only speed depends on it.
+COMMON = 0.02
+#: Words of a document that are reported.
+SHOWN = 10
+
+
+def letters(text: Column) -> Column:
+    """The words of a text in lower case, with single spaces between them."""
+    return F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"\P{L}+", " ")
+
+
+class Vocabulary:
+    """The words and stems of the examples, with a weight for each. A stem is
+    the first STEM letters of a word."""
+
+    def __init__(self, texts: Sequence[str], toxic: np.ndarray):
+        self.words: dict[str, int] = {}
+        self.stems: dict[str, int] = {}
+        self.size = 0
+        for text in texts:
+            for word in text.split():
+                if word not in self.words:
+                    self.words[word] = self.size
+                    self.size += 1
+                if word[:STEM] not in self.stems:
+                    self.stems[word[:STEM]] = self.size
+                    self.size += 1
+        n, k = np.zeros(self.size), np.zeros(self.size)
+        for text, bad in zip(texts, toxic, strict=True):
+            at, _ = self.count(text)
+            n[at] += 1
+            k[at] += bad
+        p = float(np.mean(toxic)) if len(toxic) else 0.0
+        self.telling = 1 + np.abs(k - n * p) / np.sqrt(n * p * (1 - p) + 1)
+        self.weight = self.telling
+
+    def count(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """Places of the words and stems of a text, and how often each occurs."""
+        at, times = [], []
+        for word, n in Counter(text.split()).items():
+            for place in (self.words.get(word), self.stems.get(word[:STEM])):
+                if place is not None:
+                    at.append(place)
+                    times.append(n)
+        at, first = np.unique(np.array(at, np.int32), return_inverse=True)
+        return at, np.bincount(first, times, len(at))
+
+    def weigh(self, documents: int, frequency: np.ndarray) -> None:
+        """Sets the weights; ``frequency``: documents that have each term."""
+        self.weight = self.telling * np.log(1 + documents / np.maximum(frequency, 1))
+
+    def vector(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """Places and weights of a text's terms, of length one together."""
+        at, times = self.count(text)
+        weights = (1 + np.log(times)) * self.weight[at]
+        return at, (weights / (np.linalg.norm(weights) or 1)).astype(np.float32)
 
 
 class Index:
-    """Examples by TF-IDF weight, in blocks with the largest weight of each word."""
+    """Examples by the weights of their terms."""
 
-    def __init__(self, ids: np.ndarray, toxic: np.ndarray, weights: np.ndarray):
-        """``weights``: examples x words, rows of unit length or zero."""
-        empty = ~weights.any(axis=1)
+    def __init__(self, ids: np.ndarray, toxic: np.ndarray, vectors: list[tuple[np.ndarray, np.ndarray]], size: int):
+        """``vectors``: places and weights of each example, out of ``size`` terms."""
+        filled = np.array([len(at) > 0 for at, _ in vectors], bool)
         self.base = float(toxic.mean()) if len(toxic) else 0.0
-        self.without = float((toxic[empty].sum() + self.base) / (empty.sum() + 1)) if len(toxic) else 0.0
-        # Like examples side by side make tight bounds.
-        order = np.lexsort((ids, weights.argmax(axis=1), empty))[: int((~empty).sum())]
-        self.ids, self.toxic, self.weights = ids[order], toxic[order], weights[order]
-        starts = np.arange(0, len(order), BLOCK)
-        self.largest = np.maximum.reduceat(self.weights, starts, axis=0) if len(order) else self.weights
-
-    def nearest(self, words: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Rows and similarities of the nearest examples, best first. Equally
-        near ones count by their id."""
-        bounds = self.largest[:, words] @ weights
-        rows, found = np.empty(0, np.int64), np.empty(0)
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(rows) == NEIGHBOURS and bounds[block] < found[-1] - 1e-12:
-                break
-            own = np.arange(block * BLOCK, min((block + 1) * BLOCK, len(self.ids)))
-            rows = np.concatenate([rows, own])
-            found = np.concatenate([found, self.weights[own][:, words] @ weights])
-            best = np.lexsort((self.ids[rows], -found.round(12)))[:NEIGHBOURS]
-            best = best[found[best] > 0]
-            rows, found = rows[best], found[best]
-        return rows, found
-
-    def score(self, words: np.ndarray, weights: np.ndarray) -> tuple[float, list[int]]:
-        """The vote of the nearest examples, and the ids of the first three."""
-        rows, near = self.nearest(words, weights) if len(words) else (words, weights)
-        if not len(rows):
-            return self.without, []
-        vote = (near @ self.toxic[rows] + PRIOR_WEIGHT * self.base) / (near.sum() + PRIOR_WEIGHT)
-        return float(vote), self.ids[rows[:3]].tolist()
+        self.without = float((toxic[~filled].sum() + self.base) / ((~filled).sum() + 1)) if len(toxic) else 0.0
+        self.ids, self.toxic = ids[filled], toxic[filled]
+        vectors = [v for v in vectors if len(v[0])]
+        row = np.repeat(np.arange(len(vectors), dtype=np.int32), [len(at) for at, _ in vectors])
+        at = np.concatenate([np.empty(0, np.int32), *(a for a, _ in vectors)]).astype(np.int32)
+        weights = np.concatenate([np.empty(0, np.float32), *(w for _, w in vectors)])
+        order = np.argsort(at, kind="stable")
+        self.row, self.weights = row[order], weights[order]
+        n = np.bincount(at, minlength=size)
+        self.start = np.cumsum(n) - n
+        common = n > COMMON * len(vectors)
+        self.common, self.ends = np.flatnonzero(common), self.start[common] + n[common]
+        self.column = np.where(common, np.cumsum(common) - 1, -1)
+        self.length = np.where(common, 0, n)
+
+    @cached_property
+    def dense(self) -> np.ndarray:
+        """Weights of the common terms, a row for each. Made where it is used,
+        as it is larger than all the rest."""
+        found = np.zeros((len(self.common), len(self.ids)), np.float32)
+        for own, start, end in zip(found, self.start[self.common], self.ends, strict=True):
+            own[self.row[start:end]] = self.weights[start:end]
+        return found
+
+    def similarities(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """Cosine of each vector with each example."""
+        asked = np.zeros((len(vectors), len(self.dense)), np.float32)
+        for own, (at, weights) in zip(asked, vectors, strict=True):
+            column = self.column[at]
+            own[column[column >= 0]] = weights[column >= 0]
+        found = asked @ self.dense
+        for own, (at, weights) in zip(found, vectors, strict=True):
+            length = self.length[at]
+            ends = np.cumsum(length)
+            places = np.arange(ends[-1] if len(ends) else 0) + np.repeat(self.start[at] - ends + length, length)
+            own += np.bincount(self.row[places], self.weights[places] * np.repeat(weights, length), len(own))
+        return found
+
+    def scores(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[float, list[int]]]:
+        """For each vector the vote of the nearest examples, and the ids of the
+        first three. Equally near ones count by their id."""
+        for near in self.similarities(vectors):
+            near = near.round(5)
+            least = np.partition(near, -NEIGHBOURS)[-NEIGHBOURS] if len(near) > NEIGHBOURS else 0
+            rows = np.flatnonzero((near >= least) & (near > 0))
+            rows = rows[np.lexsort((self.ids[rows], -near[rows]))][:NEIGHBOURS]
+            if not len(rows):
+                yield self.without, []
+                continue
+            near = near[rows].astype(float)
+            vote = (near @ self.toxic[rows] + PRIOR_WEIGHT * self.base) / (near.sum() + PRIOR_WEIGHT)
+            yield float(vote), self.ids[rows[:3]].tolist()
 
 
 def score_documents(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> DataFrame:
     """doc_id, score (0 to 1), evidence (doc_ids of the nearest examples) and
-    words (vocabulary words found) of every document.
+    words (those that weigh most, SHOWN at most) of every document.
 
     ``docs`` has doc_id and text; ``labels`` has doc_id and toxic, and only
     its rows teach. At most ``examples`` of them are used, drawn by hash.
     """
+    context = docs.sparkSession.sparkContext
     chosen = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", "toxic")
     chosen = saved(chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(examples))
-    taught = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    vocabulary = toxic_words(taught)
-    kept = F.filter(terms(F.col("text")), lambda w: w.isin(vocabulary)) if vocabulary else F.array().cast("array<string>")
-    rows = saved(docs.select(F.col("doc_id").cast("long"), F.sort_array(kept).alias("words")))
-    frequency = {
-        r.word: r.n
-        for r in rows.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").agg(F.count("*").alias("n")).collect()
-    }
-    place = {w: i for i, w in enumerate(sorted(frequency))}
-    rarity = np.log(1 + rows.count() / np.array([frequency[w] for w in place], float)) if place else np.empty(0)
-
-    def vector(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        at, times = np.unique(np.array([place[w] for w in words], np.int64), return_counts=True)
-        weights = (1 + np.log(times)) * rarity[at]
-        return at, weights / (np.linalg.norm(weights) or 1)
-
-    known = rows.join(F.broadcast(chosen), "doc_id").orderBy("doc_id").toPandas()
-    weights = np.zeros((len(known), max(len(place), 1)), np.float32)
-    for row, words in zip(weights, known["words"], strict=True):
-        at, w = vector(list(words))
-        row[at] = w
-    index = docs.sparkSession.sparkContext.broadcast(
-        Index(known["doc_id"].to_numpy(np.int64), known["toxic"].to_numpy(float), weights)
-    )
+    rows = docs.select(F.col("doc_id").cast("long"), letters(F.col("text")).alias("text"))
+    known = rows.join(F.broadcast(chosen), "doc_id").toPandas().sort_values(["doc_id", "text"])
+    toxic = known["toxic"].to_numpy(float)
+    vocabulary = Vocabulary(known["text"].tolist(), toxic)
+    shared = context.broadcast(vocabulary)
+
+    def frequencies(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found, documents = np.zeros(shared.value.size, np.int64), 0
+        for frame in frames:
+            documents += len(frame)
+            for text in frame["text"]:
+                found[shared.value.count(text)[0]] += 1
+        at = np.flatnonzero(found)
+        # The number of documents comes along as place -1.
+        yield pd.DataFrame({"at": np.append(at, -1), "n": np.append(found[at], documents)})
+
+    counted = rows.select("text").mapInPandas(frequencies, "at int, n long").groupBy("at").agg(F.sum("n").alias("n")).toPandas()
+    frequency = np.zeros(vocabulary.size + 1)
+    frequency[counted["at"].to_numpy(np.int64)] = counted["n"]
+    vocabulary.weigh(frequency[-1], frequency[:-1])
+    vectors = [vocabulary.vector(text) for text in known["text"]]
+    index = Index(known["doc_id"].to_numpy(np.int64), toxic, vectors, vocabulary.size)
+    del vectors, known
+    model = context.broadcast((vocabulary.weight, index))
 
     def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen: dict[tuple, tuple] = {}
-        for frame in frames:
-            found = []
-            for words in map(tuple, frame["words"]):
-                if words not in seen:
-                    if len(seen) > 100_000:
-                        seen.clear()
-                    seen[words] = index.value.score(*vector(list(words)))
-                found.append(seen[words])
-            yield frame.assign(score=[s for s, _ in found], evidence=[e for _, e in found])
+        vocabulary = shared.value
+        vocabulary.weight, index = model.value
+        names = list(vocabulary.words)
+        places = np.array(list(vocabulary.words.values()), np.int32)  # ascending
+        is_word = np.zeros(vocabulary.size, bool)
+        is_word[places] = True
+        for whole in frames:
+            for start in range(0, len(whole), BATCH):
+                frame = whole.iloc[start : start + BATCH]
+                vectors = [vocabulary.vector(text) for text in frame["text"]]
+                found = list(index.scores(vectors))
+                telling = []
+                for at, weights in vectors:
+                    words = is_word[at]
+                    best = at[words][np.argsort(-weights[words], kind="stable")[:SHOWN]]
+                    telling.append([names[i] for i in np.searchsorted(places, best)])
+                yield frame[["doc_id"]].assign(
+                    score=[s for s, _ in found], evidence=[e for _, e in found], words=telling
+                )
 
     return rows.mapInPandas(score, "doc_id long, score double, evidence array<long>, words array<string>")

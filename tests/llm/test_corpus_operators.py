@@ -200,6 +200,28 @@ def test_toxicity_finds_held_out_documents(spark):
     assert {r.score for r in toxicity.score_documents(frame, frame.limit(0)).collect()} == {0.0}
 
 
+def test_toxicity_compares_all_words(spark):
+    # Made-up texts: every toxic one repeats a word that only one example has.
+    rows = [(i, f"plain{chr(97 + i % 26)} words here", 0) for i in range(300)]
+    rows += [(1000 + i, f"{chr(97 + i) * 6} {chr(65 + i) * 6}", 1) for i in range(20)]
+    rows += [(2000 + i, chr(97 + i) * 6, None) for i in range(20)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    found = _by_id(toxicity.score_documents(frame.drop("toxic"), frame.select("doc_id", "toxic")))
+    assert all(found[2000 + i].evidence == [1000 + i] for i in range(20))
+    assert min(found[2000 + i].score for i in range(20)) > max(found[i].score for i in range(300))
+
+
+def test_similarities_are_exact_cosines():
+    rng = np.random.default_rng(5)
+    weights = rng.random((90, 40)) * (rng.random((90, 40)) < np.linspace(0.01, 0.9, 40))
+    vectors = [(np.flatnonzero(w), (w[w > 0] / np.linalg.norm(w)).astype(np.float32)) for w in weights if w.any()]
+    full = np.zeros((len(vectors), 40))
+    for row, (at, w) in zip(full, vectors, strict=True):
+        row[at] = w
+    index = toxicity.Index(np.arange(len(vectors)), np.zeros(len(vectors)), vectors, 40)
+    assert np.allclose(index.similarities(vectors), full @ full.T, atol=1e-5)
+
+
 def test_tool_calls_are_ordered_and_checked(spark):
     # A made-up conversation: the second call uses the first one's late result.
     rows = [
