@@ -73,7 +73,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block for every page."""
-    return url_filter.judge_pages(_table(spark, folder, "pages"), URL_RULES)
+    pages = url_filter.with_text_labels(_table(spark, folder, "pages"))
+    return url_filter.judge_pages(pages, URL_RULES)
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,10 @@ fitting rule wins. The other pages are judged by path templates:
 3. Sibling branches whose blocked share doesn't differ significantly from that
    of all siblings together are merged into one wildcard branch.
 4. A template is blocked if its smoothed share of blocked pages, among the
-   pages that rules decide, reaches ``min_blocked``.
+   labelled ones, reaches ``min_blocked``.
+
+A page's label is the verdict of its rule, or else what is known of its text
+(see ``with_text_labels``), so hosts that no rule names are judged as well.
 
 Addresses without ``://`` (null included) have an empty host and path, fit no
 rule and are allowed, as are pages whose template has no labelled page.
@@ -24,6 +27,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blotter.llm.quality_rules import base_failed, measures
+from blotter.llm.saving import saved
+
 ALLOW, BLOCK = "allow", "block"
 
 
@@ -50,41 +56,71 @@ def matching_rule(host: Column, path: Column, rules: Mapping[str, str]) -> Colum
     return F.coalesce(*found, F.lit(None).cast("string"))
 
 
-def _templates(pages: DataFrame, depth: int, max_branches: int) -> DataFrame:
-    """Adds ``template``: the path's first ``depth`` segments, variable ones as
-    ``*``. ``pages`` has one row for each host and path pattern."""
+def page_text(html: Column) -> Column:
+    """The text of a page without markup, head, scripts, styles, menus and
+    headings, which often repeat how the text begins."""
+    text = F.regexp_replace(html, r"(?is)<!--.*?-->|<(head|script|style|nav|h[1-6])\b.*?</\1\s*>", " ")
+    text = F.regexp_replace(text, r"<[^>]*>", " ")
+    for entity, sign in (("&lt;", "<"), ("&gt;", ">"), ("&amp;", "&")):
+        text = F.replace(text, F.lit(entity), F.lit(sign))
+    return text
+
+
+def with_text_labels(pages: DataFrame, max_symbols: float = 0.1) -> DataFrame:
+    """page_id, url and ``bad``: whether the text in ``html`` is very short,
+    repeats itself or has over ``max_symbols`` symbols a word; null without
+    ``html``."""
+    measured = pages.select("page_id", "url", "html", measures(page_text(F.col("html"))).alias("m")).select(
+        "page_id", "url", "html", "m.*"
+    )
+    bad = base_failed() | (F.col("n_symbols") > max_symbols * F.col("n_words"))
+    return measured.select("page_id", "url", F.when(F.col("html").isNotNull(), bad).alias("bad"))
+
+
+#: Levels of a path after which the templates so far are written, as each adds a join.
+SAVE_LEVELS = 8
+
+
+def _templates(pages: DataFrame, max_branches: int) -> DataFrame:
+    """Adds ``template``: the whole path, variable segments as ``*``.
+    ``pages`` has one row for each host and path pattern."""
     pages = pages.withColumn("template", F.lit(""))
-    for level in range(1, depth + 1):
+    depth = pages.agg(F.max(F.size("segments"))).first()[0] or 1
+    for level in range(1, depth):
         segment = F.get("segments", F.lit(level))
         branches = pages.groupBy("host", "template").agg(F.count_distinct(segment).alias("branches"))
-        part = F.when(F.col("branches") > max_branches, F.lit("*")).otherwise(segment)
+        part = F.when(F.col("branches") > max_branches, F.when(segment.isNotNull(), F.lit("*"))).otherwise(segment)
         pages = pages.join(branches, ["host", "template"]).withColumn(
             "template", F.concat("template", F.coalesce(F.concat(F.lit("/"), part), F.lit("")))
         ).drop("branches")
+        if level % SAVE_LEVELS == 0:
+            pages = saved(pages)
     return pages
 
 
 def judge_pages(
     pages: DataFrame,
     rules: Mapping[str, str],
-    depth: int = 3,
     max_branches: int = 50,
     min_blocked: float = 0.8,
     prior_pages: float = 4.0,
 ) -> DataFrame:
     """page_id, host, path, rule, verdict, template and blocked_share of every
-    page. ``pages`` has page_id and url."""
-    parts = pages.select("page_id", split_url(F.col("url")).alias("u")).select("page_id", "u.*")
+    page. ``pages`` has page_id and url, and may have ``bad``: whether the page
+    is known to deserve blocking, null where unknown."""
+    bad = F.col("bad") if "bad" in pages.columns else F.lit(None).cast("boolean")
+    parts = pages.select("page_id", bad.alias("bad"), split_url(F.col("url")).alias("u")).select("page_id", "bad", "u.*")
     parts = parts.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
     listed = F.coalesce(*[F.when(F.col("rule") == r, F.lit(v)) for r, v in rules.items()], F.lit(None).cast("string"))
     # Digits mark a variable segment at once, so few patterns are left to count.
     parts = parts.withColumn("listed", listed).withColumn(
         "pattern", F.regexp_replace("path", r"[^/]*\d[^/]*", "*")
     )
-    patterns = parts.groupBy("host", "pattern").agg(
-        F.count("listed").alias("labelled"), F.count_if(F.col("listed") == BLOCK).alias("blocked")
-    ).withColumn("segments", F.split("pattern", "/"))
-    shaped = _templates(patterns, depth, max_branches).withColumn(
+    label = F.coalesce(F.col("listed") == BLOCK, F.col("bad"))
+    patterns = saved(parts.groupBy("host", "pattern").agg(
+        F.count(label).alias("labelled"), F.count_if(label).alias("blocked")
+    ).withColumn("segments", F.split("pattern", "/")))
+    shaped = _templates(patterns, max_branches).withColumn(
         "parent", F.regexp_replace("template", "/[^/]*$", "")
     )
     nodes = shaped.groupBy("host", "parent", "template").agg(

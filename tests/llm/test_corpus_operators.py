@@ -178,6 +178,16 @@ def test_url_rules(spark):
     assert found == dict(enumerate(cases.values()))
 
 
+def test_templates_judge_unlisted_hosts_by_their_pages(spark):
+    # Made-up pages of one host, whose paths differ in the fourth segment only.
+    good, junk = " ".join(f"word{i}" for i in range(30)), "| # $ % " * 10
+    rows = [(i, f"http://a.org/x/y/z/{'good' if i % 2 else 'junk'}/{i}", f"<p>{good if i % 2 else junk}</p>") for i in range(60)]
+    rows += [(100, "http://a.org/x/y/z/junk/100", None), (101, "http://a.org/x/y/z/good/101", None)]
+    pages = url_filter.with_text_labels(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    found = {r.page_id: (r.rule, r.verdict) for r in url_filter.judge_pages(pages, {"com/": "allow"}).collect()}
+    assert found == {i: (None, "allow" if i % 2 else "block") for i, _, _ in rows}
+
+
 def test_leaks_and_licenses(spark, docs):
     item = " ".join(f"word{i}" for i in range(30))
     rows = [(1, f"Before it, {item}. After."), (2, item.upper()), (3, " ".join(item.split()[:15])), (4, None),
