@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.llm import (
-    decontamination, license_scan, ngram_join, packing, quality_rules, repeat_removal, token_files, toxicity, url_filter,
+    decontamination, even_packing, license_scan, ngram_join, packing, quality_rules, repeat_removal, token_files, toxicity, url_filter,
 )
 from blotter.llm.saving import new_folder, saved
 
@@ -52,6 +52,11 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return packing.pack(packing.token_counts(_table(spark, folder, "documents"), tokenizer_path()))
 
 
+def evenly_packed(spark: SparkSession, folder: str) -> DataFrame:
+    """The training window and position of every piece of all documents."""
+    return even_packing.pack_evenly(_table(spark, folder, "documents"), tokenizer_path())
+
+
 def token_files_index(spark: SparkSession, folder: str) -> DataFrame:
     """Writes all documents as token files; place and checksum of each."""
     path = new_folder(spark, "tokens")

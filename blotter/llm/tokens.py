@@ -1,28 +1,31 @@
 """Token ids of whole texts.
 
 A byte-level tokenizer never joins a word with the next one's leading space,
-so a text is cut there and each distinct piece is encoded once. Texts where
-white space could span such a cut, and texts with an added token, are encoded
-whole. The ids equal those of the tokenizer for the whole text.
+so texts are cut there and each distinct word of many texts is encoded once,
+together with other new words. Texts where white space could span such a cut,
+and texts with an added token, are encoded whole. The ids equal those of the
+tokenizer for the whole text.
 """
 
 from __future__ import annotations
 
 import re
-from array import array
-from collections import ChainMap
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import islice
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 _SPACES = re.compile(r"\s \s")
-#: Pieces remembered by a process, some 200 MB.
-CACHE_PIECES = 1_000_000
-#: Texts whose unseen pieces are encoded in one call.
-GROUP = 500
+_EDGE = re.compile(r"^$|^\s")
+#: Words remembered by a process, some 40 MB; beyond that it starts anew.
+CACHE_WORDS = 1_500_000
+#: Characters of the texts that are encoded together.
+GROUP_CHARS = 4_000_000
+#: New words encoded as one text.
+JOINED = 2000
 
 
 class Encoder:
@@ -32,33 +35,80 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         added = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.whole = re.compile("|".join([_SPACES.pattern, *added]))
-        self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 65536 else "<u4")
-        self.code = "H" if self.dtype.itemsize == 2 else "I"
-        self.known: dict[str, bytes] = {}  # ids of a piece that follows a space
+        size = self.tokenizer.get_vocab_size()
+        self.dtype = np.dtype("<u2" if size <= 65536 else "<u4")
+        # "Ġ" is how byte-level vocabularies write a space.
+        self.opens = np.array([(self.tokenizer.id_to_token(i) or "").startswith("Ġ") for i in range(size)])
+        self._forget()
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
+    def _forget(self) -> None:
+        self.known = pa.array([], pa.large_string())  # words that follow a space
+        self.table, self.ends = np.empty(0, self.dtype), np.zeros(1, np.int64)  # their ids
+
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array(self.code, e.ids).tobytes() for e in found]
+        return [np.array(e.ids, self.dtype) for e in found]
+
+    def _learn(self, words: list[str]) -> None:
+        """Encodes new words. In a row of words, each one's first token is the
+        only one that begins with a space."""
+        plain = [w for w in words if not _EDGE.search(w)]
+        other = [w for w in words if _EDGE.search(w)]
+        rows = [plain[i : i + JOINED] for i in range(0, len(plain), JOINED)]
+        found = self._encode([*(" " + " ".join(r) for r in rows), *(" " + w for w in other)])
+        cuts = [np.flatnonzero(self.opens[ids]) for ids in found[: len(rows)]]
+        sizes = [np.diff(np.append(c, len(ids))) for c, ids in zip(cuts, found, strict=False)]
+        sizes.append(np.array([len(ids) for ids in found[len(rows) :]], np.int64))
+        ends = self.ends[-1] + np.cumsum(np.concatenate(sizes))
+        if len(ends) != len(words):
+            raise ValueError("the tokenizer joins words across spaces")
+        self.known = pa.concat_arrays([self.known, pa.array([*plain, *other], pa.large_string())])
+        self.table, self.ends = np.concatenate([self.table, *found]), np.concatenate([self.ends, ends])
+
+    def _group(self, texts: list[str]) -> list[np.ndarray]:
+        split = pc.split_pattern(pa.array(texts, pa.large_string()), " ")
+        firsts = split.offsets.to_numpy()[:-1] - split.offsets[0].as_py()
+        coded = split.flatten().dictionary_encode()
+        if len(self.known) > CACHE_WORDS:
+            self._forget()
+        place = pc.index_in(coded.dictionary, self.known)
+        if place.null_count:
+            self._learn(coded.dictionary.filter(place.is_null()).to_pylist())
+            place = pc.index_in(coded.dictionary, self.known)
+        place = place.to_numpy()[coded.indices.to_numpy()]
+        # A text's first word has no space before it.
+        starts = self._encode([t.split(" ", 1)[0] for t in texts])
+        place[firsts] = len(self.known) + np.arange(len(texts))
+        table = np.concatenate([self.table, *starts])
+        ends = np.concatenate([self.ends, len(self.table) + np.cumsum([len(s) for s in starts])])
+        begin, size = ends[place], ends[place + 1] - ends[place]
+        last = np.cumsum(size)
+        ids = table[np.repeat(begin - last + size, size) + np.arange(last[-1])]
+        return np.split(ids, (last - size)[firsts[1:]])
 
     def ids(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
         """The ids of each text; none for a null."""
-        texts = iter(texts)
-        while group := [t or "" for t in islice(texts, GROUP)]:
-            parts = [[t] if self.whole.search(t) else t.split(" ") for t in group]
-            firsts = self._encode([p[0] for p in parts])
-            unseen = list({x for p in parts for x in p[1:] if x not in self.known})
-            new = dict(zip(unseen, self._encode([" " + x for x in unseen]), strict=True))
-            if len(self.known) + len(new) <= CACHE_PIECES:
-                self.known.update(new)
-                new = {}
-            known = ChainMap(self.known, new) if new else self.known
-            for first, p in zip(firsts, parts, strict=True):
-                yield np.frombuffer(b"".join([first, *map(known.__getitem__, p[1:])]), self.dtype)
+        group: list[str] = []
+        size = 0
+        for text in texts:
+            group.append(text or "")
+            size += len(group[-1])
+            if size >= GROUP_CHARS:
+                yield from self._mixed(group)
+                group, size = [], 0
+        if group:
+            yield from self._mixed(group)
+
+    def _mixed(self, texts: list[str]) -> Iterator[np.ndarray]:
+        whole = [bool(self.whole.search(t)) for t in texts]
+        cut = iter(self._group([t for t, w in zip(texts, whole, strict=True) if not w]) if not all(whole) else [])
+        for text, w in zip(texts, whole, strict=True):
+            yield self._encode([text])[0] if w else next(cut)
 
 
 @lru_cache(maxsize=1)
 def encoder(definition: str) -> Encoder:
-    """One encoder for all tasks of a worker process, as it learns pieces."""
+    """One encoder for all tasks of a worker process, as it learns words."""
     return Encoder(definition)
 
 
