@@ -2,8 +2,9 @@
 
 Each file is an Arrow stream of record batches with two columns of fixed-size
 lists: ``tokens`` (ids) and ``starts`` (true at a document's first token). All
-sequences of a file have the same length, so one can be read at its offset
-without decoding others (``read_sequence``). The ids of a document end with
+sequences of a file have the same length, so all full batches have the same
+size, which stands in the schema's metadata. ``read_sequence`` goes straight to
+the batch that it needs and returns views of the mapped file. The ids of a document end with
 ``end_id``; documents follow each other in ascending doc_id order. A file ends
 with a document; its last sequence is padded, and ``n_tokens`` in the schema's
 metadata says where the padding starts.
@@ -50,7 +51,9 @@ def _stream(docs: list[tuple[int, np.ndarray]], length: int, place: dict[str, in
     table = pa.table({
         "tokens": pa.FixedSizeListArray.from_arrays(pa.array(tokens), length),
         "starts": pa.FixedSizeListArray.from_arrays(pa.array(starts), length),
-    }).replace_schema_metadata(metadata)
+    })
+    batch = table.slice(0, BATCH_ROWS).combine_chunks().to_batches()[0]
+    table = table.replace_schema_metadata(metadata | {"batch_bytes": str(pa.ipc.get_record_batch_size(batch))})
     sink = pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, table.schema) as out:
         out.write_table(table, max_chunksize=BATCH_ROWS)
@@ -94,14 +97,19 @@ def write_tokens(
     content.select(F.col("content").cast("string").alias("value")).write.option("maxRecordsPerFile", 1).text(path)
 
 
-def read_sequence(content: bytes, row: int) -> tuple[np.ndarray, np.ndarray]:
-    """Tokens and starts of one sequence of a file, as views of its bytes."""
-    stream = pa.ipc.open_stream(pa.py_buffer(content))
-    for _ in range(row // BATCH_ROWS):
-        stream.read_next_batch()
-    batch = stream.read_next_batch()
+def read_sequence(file: str | bytes | pa.NativeFile, row: int) -> tuple[np.ndarray, pa.BooleanArray]:
+    """Tokens and starts of one sequence, without reading others. ``file``:
+    the path of a local file, which is mapped to memory, its content, or an
+    open file of any Arrow file system."""
+    source = pa.memory_map(file) if isinstance(file, str) else pa.BufferReader(file) if isinstance(file, bytes) else file
+    source.seek(0)
+    schema = pa.ipc.read_schema(source)
+    if not 0 <= row * schema.field("tokens").type.list_size < int(schema.metadata[b"n_tokens"]):
+        raise IndexError(f"the file has no sequence {row}")
+    source.seek(source.tell() + row // BATCH_ROWS * int(schema.metadata[b"batch_bytes"]))
+    batch = pa.ipc.read_record_batch(pa.ipc.read_message(source), schema)
     tokens, starts = (batch[c][row % BATCH_ROWS].values for c in ("tokens", "starts"))
-    return tokens.to_numpy(), starts.to_numpy(zero_copy_only=False)
+    return tokens.to_numpy(), starts
 
 
 def documents_in(content: bytes) -> tuple[dict[str, int], list[tuple[int | None, np.ndarray]]]:

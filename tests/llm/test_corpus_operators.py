@@ -106,6 +106,22 @@ def test_token_files_round_trip(spark, docs):
     assert len(token_files.read_sequence(content, 0)[0]) == 64
 
 
+def test_any_sequence_is_read_from_a_mapped_file(scratch_dir):
+    ids = [np.arange(n, dtype="<u2") for n in (5000, 1, 9000, 20000)]
+    content = token_files._stream(list(enumerate(ids)), 16, {"part": 0, "file": 0})
+    path = os.path.join(scratch_dir, "tokens.arrow")
+    with open(path, "wb") as file:
+        file.write(content + b"\n")
+    whole = np.pad(np.concatenate(ids), (0, 15))
+    for row in (0, 255, 256, 700, 2125):
+        tokens, starts = token_files.read_sequence(path, row)
+        assert tokens.tolist() == whole[row * 16 : row * 16 + 16].tolist()
+        assert len(starts) == 16 and starts[0].as_py() == (row == 0)
+        assert not tokens.flags.owndata and not tokens.flags.writeable
+    with pytest.raises(IndexError):
+        token_files.read_sequence(path, 2560)
+
+
 def test_packing_places_every_token_once(spark):
     rows = [(i, n) for i, n in enumerate([1, 1, 100, 511, 512, 513, 8192, 8193, 20_000, *range(1, 700, 7)])]
     found = packing.pack(spark.createDataFrame(rows, "doc_id long, n_tokens long")).collect()
