@@ -30,7 +30,7 @@ from blotter.llm.tokens import definition, encoder
 
 SEQUENCE = 2048
 #: Tokens after which a file is closed at the next document's end.
-FILE_TOKENS = 8_000_000
+FILE_TOKENS = 4_000_000
 BATCH_ROWS = 256
 
 

@@ -24,8 +24,9 @@ _EDGE = re.compile(r"^$|^\s")
 CACHE_WORDS = 1_500_000
 #: Characters of the texts that are encoded together.
 GROUP_CHARS = 4_000_000
-#: New words encoded as one text.
-JOINED = 2000
+#: New words encoded as one text, and such texts encoded in one call (the
+#: tokenizer's own results take some 150 bytes a token until they are copied).
+JOINED, ROWS = 2000, 8
 
 
 class Encoder:
@@ -46,8 +47,9 @@ class Encoder:
         self.table, self.ends = np.empty(0, self.dtype), np.zeros(1, np.int64)  # their ids
 
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, self.dtype) for e in found]
+        parts = (texts[i : i + ROWS] for i in range(0, len(texts), ROWS))
+        calls = (self.tokenizer.encode_batch_fast(part, add_special_tokens=False) for part in parts)
+        return [np.array(e.ids, self.dtype) for found in calls for e in found]
 
     def _learn(self, words: list[str]) -> None:
         """Encodes new words. In a row of words, each one's first token is the
