@@ -67,11 +67,15 @@ def cascade_update(fact: DataFrame, key: str, changes: DataFrame, old: str = "ol
     """Carries changed keys into the fact: rows whose ``key`` is an ``old``
     value take the matching ``new`` value; other rows are unchanged. The
     change list joins like a dimension (broadcast when small). The job fails
-    if it lists an ``old`` value twice, as that would multiply fact rows."""
+    if it lists an ``old`` value twice, as that would multiply fact rows, or if
+    a new key doesn't fit the type of the old ones."""
     listed = changes.select(F.col(old).alias("_old"), F.col(new).alias("_new"))
     mapping = joins.small_side(guard_unique(listed, "_old", "a changed key is listed twice"))
     joined = fact.join(mapping, fact[key] == mapping["_old"], "left")
-    return joined.withColumn(key, F.coalesce(F.col("_new").cast(fact.schema[key].dataType), F.col(key))).drop("_old", "_new")
+    fitted = F.col("_new").try_cast(fact.schema[key].dataType)
+    too_large = F.col("_new").isNotNull() & fitted.isNull()
+    checked = F.when(too_large, F.raise_error(F.lit(f"{key}: a new key doesn't fit its type"))).otherwise(fitted)
+    return joined.withColumn(key, F.coalesce(checked, F.col(key))).drop("_old", "_new")
 
 
 def cascade_delete(fact: DataFrame, deleted: DataFrame, key: str, deleted_key: str | None = None) -> DataFrame:

@@ -12,8 +12,10 @@ staging, not from the raw scan and conflict aggregation.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,6 +70,7 @@ def write_star(spark: SparkSession, archive: DataFrame, current: DataFrame, dist
     not committed. Returns the version id."""
     at = at or load_time_now()
     version = store.new_version()
+    inputs = store.fingerprint(spark, [archive, current, districts])
     full = S.build_star(archive, current, districts)
     entries = run_concurrently({
         STAGING: lambda: store.write_partitioned(full.reports, root, STAGING, version),
@@ -79,8 +82,8 @@ def write_star(spark: SparkSession, archive: DataFrame, current: DataFrame, dist
     for name, dim in written.dims.items():
         tasks[name] = lambda name=name, dim=dim: store.write_table(add_load_timestamp(dim, at), root, name, version)
     entries.update(run_concurrently(tasks))
-    _validate_written(spark, root, entries, full.stacked)
-    store.commit(spark, root, version, entries)
+    validate_written(spark, entries)
+    store.commit(spark, root, version, entries | {store.INPUTS: [(inputs, root)]})
     return version
 
 
@@ -88,15 +91,23 @@ def _read_entries(spark: SparkSession, entries: list) -> DataFrame:
     return spark.read.parquet(*[p for _, p in entries])
 
 
-def _validate_written(spark: SparkSession, root: str, entries: Mapping[str, list], stacked: DataFrame) -> None:
+def validate_written(spark: SparkSession, entries: Mapping[str, list]) -> None:
+    """Checks keys and required columns of the star tables that are about to
+    be committed; a violation raises
+    :class:`~blotter.operators.integrity.IntegrityError`."""
     # Labels were enforced while the dimensions were written (a second
     # description fails that job), so only the written keys are checked here.
-    fact = _read_entries(spark, entries["fact"]).drop(LOAD_TIME, store.PARTITION_COLUMN)
-    dims = {name: _read_entries(spark, entries[name]).drop(LOAD_TIME) for name in S.DIMENSION_KEYS}
-    checks = quality.star_validation(S.Star(stacked=stacked, by_number=None, reports=None, fact=fact, dims=dims), labels=False)
+    checks = quality.star_validation(star_of(spark, entries), labels=False)
     integrity.fail_on_violations(checks)
 
 
+def star_of(spark: SparkSession, entries: Mapping[str, list]) -> S.Star:
+    """The star in written tables, committed or not, without load times."""
+    fact = _read_entries(spark, entries["fact"]).select(*S.FACT_COLUMNS)
+    dims = {name: _read_entries(spark, entries[name]).drop(LOAD_TIME) for name in S.DIMENSION_KEYS}
+    return S.Star(stacked=None, by_number=None, reports=None, fact=fact, dims=dims)
+
+
 def read_star(spark: SparkSession, root: str, since_year: int | None = None,
               snap: dict | None = None) -> S.Star:
     """The current star of a store, without load times. With
@@ -111,21 +122,37 @@ def read_star(spark: SparkSession, root: str, since_year: int | None = None,
                   version=f"{root}@{'|'.join(snap[t]['version'] for t in STAR_TABLES if t in snap)}@{since_year}")
 
 
-def input_paths(data_dir: str) -> list[str]:
-    from blotter.sources.extracts import table_path
+#: Store that the reports read, if the caller has chosen one.
+_SELECTED: ContextVar[str | None] = ContextVar("selected_store", default=None)
 
-    return [table_path(data_dir, t) for t in ("reports_archive", "reports_current", "reporting_districts")]
+
+@contextmanager
+def reading(root: str) -> Iterator[None]:
+    """Within this context every report starts from the star committed under
+    ``root``, for instance a published one, not from that of its inputs."""
+    token = _SELECTED.set(root)
+    try:
+        yield
+    finally:
+        _SELECTED.reset(token)
+
+
+def fresh_snapshot(spark: SparkSession, data_dir: str) -> dict[str, dict] | None:
+    """The warehouse store's tables for ``data_dir`` when they were built from
+    the files that are there now (by this version of the library)."""
+    snap = store.snapshot(spark, store.default_root(spark, data_dir))
+    if "fact" in snap and store.is_fresh(snap, store.fingerprint(spark, list(read_inputs(spark, data_dir)))):
+        return snap
+    return None
 
 
 def current_star(spark: SparkSession, data_dir: str, since_year: int | None = None) -> S.Star | None:
-    """The committed star of the session's warehouse store for
-    ``data_dir`` when it is newer than the inputs (and was made by this
-    version of the library); None otherwise."""
-    root = store.default_root(spark, data_dir)
-    snap = store.snapshot(spark, root)
-    if not store.is_fresh(snap, spark, "fact", input_paths(data_dir)):
-        return None
-    return read_star(spark, root, since_year, snap)
+    """The star of the selected store (see :func:`reading`), else the committed
+    star for ``data_dir`` when it is fresh; None otherwise."""
+    if selected := _SELECTED.get():
+        return read_star(spark, selected, since_year)
+    snap = fresh_snapshot(spark, data_dir)
+    return read_star(spark, store.default_root(spark, data_dir), since_year, snap) if snap else None
 
 
 def branch_model(spark: SparkSession, data_dir: str, root: str) -> bool:
@@ -148,9 +175,8 @@ def branch_star(spark: SparkSession, data_dir: str, root: str) -> str:
     build of ``data_dir``, its current entries are committed under ``root``
     without copying a file (builds are immutable); otherwise the star is
     built into ``root``. Returns the base version id."""
-    main = store.default_root(spark, data_dir)
-    snap = store.snapshot(spark, main)
-    if store.is_fresh(snap, spark, "fact", input_paths(data_dir)) and all(t in snap for t in (*STAR_TABLES, STAGING)):
+    snap = fresh_snapshot(spark, data_dir)
+    if snap and all(t in snap for t in (*STAR_TABLES, STAGING)):
         version = store.new_version()
         tables = (*STAR_TABLES, STAGING, QUARANTINE)
         store.commit(spark, root, version, {t: snap[t]["entries"] for t in tables if t in snap})
@@ -173,39 +199,46 @@ def star_build(spark: SparkSession, data_dir: str) -> DataFrame:
 MODEL_TABLES = ("model_fact", "calendar", *model_plan._WIDE_SOURCES)
 
 
-def write_model(spark: SparkSession, star: S.Star, root: str, start: dt.date = rules.MODEL_START,
-                at: dt.datetime | None = None) -> str:
+def write_model(spark: SparkSession, star: S.Star, root: str, start: dt.date = rules.MODEL_START) -> str:
     """Writes the reporting model of ``star`` as a new version: the model
-    fact (partitioned by report year, display column names), the lookups
-    with display names and no load time, and the calendar."""
+    fact (partitioned by report year), the lookups without load time and the
+    calendar, all under their display names."""
     version = store.new_version()
+    store.commit(spark, root, version, model_entries(star, root, version, start))
+    return version
+
+
+def model_entries(star: S.Star, root: str, version: str, start: dt.date = rules.MODEL_START,
+                  years: Sequence[str] | None = None) -> dict[str, list]:
+    """Writes the model's tables and returns their entries, not yet committed.
+    With ``years`` the model fact is written for these report years only."""
     built = model_plan.build_model(star, start)
+    fact = built.fact if years is None else built.fact.where(F.year("report_date").cast("string").isin(list(years)))
     tasks = {
-        "model_fact": lambda: store.write_partitioned(display_names(built.fact), root, "model_fact", version, "Report Date"),
-        "calendar": lambda: store.write_table(built.calendar, root, "calendar", version),
+        "model_fact": lambda: store.write_partitioned(display_names(fact, "model_fact"), root, "model_fact", version, "Report Date"),
+        "calendar": lambda: store.write_table(display_names(built.calendar, "calendar"), root, "calendar", version),
     }
     for name, lk in built.lookups.items():
-        tasks[name] = lambda name=name, lk=lk: store.write_table(lk.drop(LOAD_TIME) if LOAD_TIME in lk.columns else lk, root, name, version)
-    store.commit(spark, root, version, run_concurrently(tasks))
-    return version
+        tasks[name] = lambda name=name, lk=lk: store.write_table(display_names(lk, name), root, name, version)
+    return run_concurrently(tasks)
 
 
-def display_names(df: DataFrame) -> DataFrame:
-    return df.select([F.col(c).alias(model_plan.DISPLAY_NAMES.get(c, c)) for c in df.columns])
+def display_names(df: DataFrame, table: str) -> DataFrame:
+    """The columns of a model table under the names that report pages show."""
+    return df.select([F.col(c).alias(name) for c, name in model_plan.DISPLAY_NAMES[table][1].items()])
 
 
 def read_model_fact(spark: SparkSession, root: str) -> DataFrame:
     """The current model fact with its column names in snake case."""
-    back = {v: k for k, v in model_plan.DISPLAY_NAMES.items()}
-    df = store.read_current(spark, root, "model_fact").drop(store.PARTITION_COLUMN)
-    return df.select([F.col(f"`{c}`").alias(back.get(c, c)) for c in df.columns]).select(*model_plan.MODEL_COLUMNS)
+    names = model_plan.DISPLAY_NAMES["model_fact"][1]
+    return store.read_current(spark, root, "model_fact").select([F.col(f"`{names[c]}`").alias(c) for c in model_plan.MODEL_COLUMNS])
 
 
 def ensure_star(spark: SparkSession, data_dir: str) -> str:
     """The warehouse store root for ``data_dir``, holding a star at least as
     new as the inputs (built now if it is missing or stale)."""
     root = store.default_root(spark, data_dir)
-    if not store.is_fresh(store.snapshot(spark, root), spark, "fact", input_paths(data_dir)):
+    if fresh_snapshot(spark, data_dir) is None:
         archive, current, districts = read_inputs(spark, data_dir)
         write_star(spark, archive, current, districts, root)
     return root
@@ -247,15 +280,19 @@ def purge_members(star: S.Star, dim_name: str, fact_key: str, codes: DataFrame)
 
 def write_changed(spark: SparkSession, star: S.Star, root: str, tables: Iterable[str], at: dt.datetime | None = None) -> str:
     """Commits new versions of the given star tables (the others stay
-    current as they are)."""
+    current as they are) once the keys of the whole star are checked."""
     at = at or load_time_now()
     version = store.new_version()
     entries = {}
     for t in tables:
         if t == "fact":
             entries[t] = store.write_partitioned(add_load_timestamp(star.fact, at), root, "fact", version)
+        elif t == STAGING:
+            entries[t] = store.write_partitioned(star.reports.drop(store.PARTITION_COLUMN), root, STAGING, version)
         else:
             entries[t] = store.write_table(add_load_timestamp(star.dim(t), at), root, t, version)
+    snap = store.snapshot(spark, root)
+    validate_written(spark, {t: snap[t]["entries"] for t in STAR_TABLES if t in snap} | entries)
     store.commit(spark, root, version, entries)
     return version
 
@@ -268,13 +305,10 @@ def district_recode(spark: SparkSession, data_dir: str, mapping: DataFrame | Non
     branch_star(spark, data_dir, root)
     star = read_star(spark, root)
     if mapping is None:
-        mapping = spark.range(101, 200).select(F.col("id").cast("smallint").alias("old"), (F.col("id") + 10000).cast("int").alias("new"))
-    star = S.Star(stacked=None, by_number=None, reports=None,
-                  fact=star.fact.withColumn("district", F.col("district").cast("int")),
-                  dims={**star.dims, "district_dim": star.dim("district_dim").withColumn("district", F.col("district").cast("int"))})
+        mapping = spark.range(101, 200).select(F.col("id").alias("old"), (F.col("id") + 10000).alias("new"))
     changed = recode_members(star, "district_dim", "district", mapping)
     write_changed(spark, changed, root, ["fact", "district_dim"])
-    return read_star(spark, root).fact.select("crime_key", F.col("district").cast("int"))
+    return read_star(spark, root).fact.select("crime_key", "district")
 
 
 def crime_code_purge(spark: SparkSession, data_dir: str, codes: Iterable[int] = (946,)) -> DataFrame:
@@ -285,5 +319,7 @@ def crime_code_purge(spark: SparkSession, data_dir: str, codes: Iterable[int] =
     star = read_star(spark, root)
     gone = spark.createDataFrame([(int(c),) for c in codes], "code smallint")
     changed = purge_members(star, "crime_dim", "main_crime", gone)
-    write_changed(spark, changed, root, ["fact", "crime_dim"])
+    # Out of the staging rows too, or the next merge would bring them back.
+    changed.reports = integrity.cascade_delete(star.reports, gone, "main_crime", "code")
+    write_changed(spark, changed, root, ["fact", "crime_dim", STAGING])
     return read_star(spark, root).fact.select("crime_key", "main_crime")

@@ -64,18 +64,47 @@ WIDE_COLUMNS: tuple[str, ...] = (
     "cross_street",
 )
 
-# Display names of the model fact columns, for consumers that want them.
-DISPLAY_NAMES: dict[str, str] = {
-    "crime_key": "Crime Key",
-    "report_date": "Report Date",
-    "main_crime": "Main Crime",
-    "victim_age": "Victim Age",
-    "victim_sex": "Victim Sex",
-    "victim_ethnicity": "Victim Ethnicity",
-    "location_type": "Location Type",
-    "rounded_street": "Rounded Street",
-    "cross_street": "Cross Street",
-    "victim_age_group": "Victim Age Group",
+# The written model: each table's display name and its columns' display names.
+DISPLAY_NAMES: dict[str, tuple[str, dict[str, str]]] = {
+    "model_fact": ("Crimes", {
+        "crime_key": "Crime Key",
+        "report_date": "Report Date",
+        "district": "District",
+        "main_crime": "Main Crime",
+        "victim_age": "Victim Age",
+        "victim_sex": "Victim Sex",
+        "victim_ethnicity": "Victim Ethnicity",
+        "location_type": "Location Type",
+        "weapon": "Weapon",
+        "status": "Status",
+        "rounded_street": "Rounded Street",
+        "cross_street": "Cross Street",
+        "victim_age_group": "Victim Age Group",
+    }),
+    "crime_lookup": ("Crime Lookup", {
+        "crime": "Crime", "crime_description": "Crime Description", "crime_cluster": "Crime Cluster", "violent": "Violent",
+    }),
+    "district_lookup": ("District Lookup", {
+        "district": "District", "area": "Area", "bureau_lower": "Bureau (Lowercase)", "bureau_upper": "Bureau (Uppercase)",
+    }),
+    "ethnicity_lookup": ("Victim Ethnicity Lookup", {
+        "victim_ethnicity": "Victim Ethnicity", "ethnicity_description": "Ethnicity Description",
+        "ethnicity_group": "EthnicityGroup",
+    }),
+    "sex_lookup": ("Victim Sex Lookup", {
+        "victim_sex": "Victim Sex", "description_proper": "Sex Description (Proper)",
+        "description_upper": "Sex Description (Uppercase)",
+    }),
+    "location_type_lookup": ("LocationType Lookup", {
+        "location_type": "Location Type", "loc_type_description": "Loc. Type Description",
+    }),
+    "weapon_lookup": ("Weapon Lookup", {
+        "weapon": "Weapon", "weapon_description": "Weapon Description", "weapon_type": "Weapon Type",
+    }),
+    "status_lookup": ("Status Lookup", {
+        "status": "Status", "status_name": "Status Name", "person_type": "Person Type", "arrest": "Arrest",
+    }),
+    "calendar": ("Calendar Table", {"date": "Date", "year": "Year", "quarter": "Quarter", "month": "Month"}),
 }
 
 

@@ -62,10 +62,9 @@ def extract_union(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine of the committed build when it is fresh, else computed
     from the raw inputs."""
-    root = store.default_root(spark, data_dir)
-    snap = store.snapshot(spark, root)
-    if jobs.QUARANTINE in snap and store.is_fresh(snap, spark, "fact", jobs.input_paths(data_dir)):
-        return store.read_current(spark, root, jobs.QUARANTINE, snap=snap).drop(jobs.LOAD_TIME)
+    snap = jobs.fresh_snapshot(spark, data_dir)
+    if snap and jobs.QUARANTINE in snap:
+        return store.read_current(spark, "", jobs.QUARANTINE, snap=snap).drop(jobs.LOAD_TIME)
     return S.quarantine(build_star(spark, data_dir))
 
 

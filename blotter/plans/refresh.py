@@ -19,13 +19,13 @@ staging by the build's own rules, so new codes gain members.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter import rules
 from blotter.plans import jobs
-from blotter.plans import model as model_plan
 from blotter.plans import star as S
 from blotter.sources import store
 from blotter.sources.extracts import read_inputs, read_refresh, table_path
@@ -99,64 +99,70 @@ def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, D
 # -------------------------------------------------------------- store merges
 
 
-def touched_years(current: DataFrame, base: DataFrame, resolved: DataFrame) -> list[str]:
+def touched_years(current: DataFrame, base: DataFrame, resolved: DataFrame, purged: Sequence[int] = ()) -> list[str]:
     """Report years whose staging rows a refresh changes: years the refreshed
     reports leave (current rows) or enter (winning rows and restored built
-    rows). A small, bounded set collected to the driver."""
+    rows), and years that hold ``purged`` crime codes. A small, bounded set
+    collected to the driver."""
     keys = resolved.select(F.col("crime_key").alias("_k"), "conflict")
     leaving = current.join(keys, current["crime_key"] == keys["_k"], "left_semi").select(F.year("report_date").alias("y"))
     entering = winners(resolved).select(F.year("report_date").alias("y"))
     conflicts = keys.where(F.col("conflict"))
     restored = base.join(conflicts, base["crime_key"] == conflicts["_k"], "left_semi").select(F.year("report_date").alias("y"))
-    years = leaving.unionByName(entering).unionByName(restored).distinct().collect()
+    changed = leaving.unionByName(entering).unionByName(restored)
+    if purged:
+        changed = changed.unionByName(current.where(F.col("main_crime").isin(list(purged))).select(F.year("report_date").alias("y")))
+    years = changed.distinct().collect()
     return sorted(str(r["y"]) for r in years if r["y"] is not None)
 
 
-def apply_refresh(
+def merge_entries(
     spark: SparkSession,
     root: str,
+    version: str,
+    current: Mapping[str, list],
+    base: list,
     resolved: DataFrame,
-    base_version: str,
     label_rows: DataFrame,
     districts: DataFrame,
-    at: dt.datetime | None = None,
-) -> str:
-    """Merges resolved refresh keys into the current build under ``root``
-    and commits a new version. Only the touched report years of the staging
-    and the fact are rewritten; dimensions are rebuilt from the merged
-    staging. Reapplying the same keys yields the same rows."""
-    at = at or jobs.load_time_now()
-    version = store.new_version()
-    cur_entries = store.current_entries(spark, root, jobs.STAGING)
-    base_entries = store.entries_at(spark, root, jobs.STAGING, base_version)
+    purged: Sequence[int] = (),
+) -> dict[str, list]:
+    """Merges resolved refresh keys into the star tables in ``current`` and
+    removes reports of the ``purged`` crime codes. Writes new files under
+    ``root`` and returns the merged star's entries; nothing is committed.
+
+    Only the touched report years of the staging and the fact are rewritten;
+    dimensions are rebuilt from the merged staging. ``base``: staging entries
+    as built, for reports whose latest pull disagrees with itself. Merging the
+    same keys again yields the same rows."""
+    at = jobs.load_time_now()
+    cur_entries = current[jobs.STAGING]
     # The resolved keys feed several steps; writing them once cuts their
     # lineage back to the refresh scan and aggregation.
-    resolved_entries = store.write_table(resolved, root, "_refresh_resolved", version)
-    resolved = store.read_entries(spark, resolved_entries)
-    current = store.read_entries(spark, cur_entries)
-    base = store.read_entries(spark, base_entries)
-    # Finding the touched years scans only key and date columns; the merge
-    # itself then opens just the folders of those years.
-    years = touched_years(current.select("crime_key", "report_date"), base.select("crime_key", "report_date"), resolved)
-    new_staging = []
+    resolved = store.read_entries(spark, store.write_table(resolved, root, "_refresh_resolved", version))
+    staging, built = store.read_entries(spark, cur_entries), store.read_entries(spark, base)
+    # Finding the touched years scans only key, crime and date columns; the
+    # merge itself then opens just the folders of those years.
+    narrow = ("crime_key", "report_date", "main_crime")
+    years = touched_years(staging.select(*narrow), built.select(*narrow), resolved, purged)
+
+    def kept(entries: list) -> list:
+        return [(p, path) for p, path in entries if p not in years]
+
+    def touched(entries: list, table: DataFrame) -> DataFrame:
+        parts = [(p, path) for p, path in entries if p in years]
+        return store.read_entries(spark, parts) if parts else table.limit(0)
+
+    new_staging, new_fact = [], []
     if years:
-        cur_years = [(p, path) for p, path in cur_entries if p in years]
-        base_years = [(p, path) for p, path in base_entries if p in years]
-        current_part = store.read_entries(spark, cur_years) if cur_years else current.limit(0)
-        base_part = store.read_entries(spark, base_years) if base_years else base.limit(0)
-        merged = merge_staging(current_part, base_part, resolved)
-        merged_part = merged.where(F.year("report_date").cast("string").isin(years))
-        new_staging = store.write_partitioned(merged_part, root, jobs.STAGING, version)
-    keep = [(p, path) for p, path in cur_entries if p not in years]
-    staging_entries = keep + new_staging
-    staged = store.read_entries(spark, staging_entries)
-    rewritten = store.read_entries(spark, new_staging) if new_staging else None
-    fact_keep = [(p, path) for p, path in store.current_entries(spark, root, "fact") if p not in years]
-    fact_new = []
-    if rewritten is not None:
-        fact_new = store.write_partitioned(jobs.add_load_timestamp(S.fact_from_reports(rewritten), at), root, "fact", version)
-    entries = {jobs.STAGING: staging_entries, "fact": fact_keep + fact_new}
-    star = jobs.star_from_staging(staged, label_rows, districts)
+        merged = merge_staging(touched(cur_entries, staging), touched(base, built), resolved)
+        merged = merged.where(F.year("report_date").cast("string").isin(years) & ~F.col("main_crime").isin(list(purged)))
+        new_staging = store.write_partitioned(merged, root, jobs.STAGING, version)
+    if new_staging:
+        fact = S.fact_from_reports(store.read_entries(spark, new_staging))
+        new_fact = store.write_partitioned(jobs.add_load_timestamp(fact, at), root, "fact", version)
+    entries = {jobs.STAGING: kept(cur_entries) + new_staging, "fact": kept(current["fact"]) + new_fact}
+    star = jobs.star_from_staging(store.read_entries(spark, entries[jobs.STAGING]), label_rows, districts)
     tasks = {
         name: (lambda name=name, dim=dim: store.write_table(jobs.add_load_timestamp(dim, at), root, name, version))
         for name, dim in star.dims.items()
@@ -165,11 +171,35 @@ def apply_refresh(
     tasks["refresh_quarantine"] = lambda: store.write_table(
         jobs.add_load_timestamp(quarantined, at), root, "refresh_quarantine", version
     )
-    entries.update(jobs.run_concurrently(tasks))
-    store.commit(spark, root, version, entries)
+    return entries | jobs.run_concurrently(tasks)
+
+
+def apply_refresh(
+    spark: SparkSession,
+    root: str,
+    resolved: DataFrame,
+    base_version: str,
+    label_rows: DataFrame,
+    districts: DataFrame,
+    marks: Mapping[str, list] | None = None,
+) -> str:
+    """Merges resolved refresh keys into the current build under ``root``,
+    checks the merged star's keys and commits it as a new version, together
+    with ``marks`` (further manifest entries)."""
+    version = store.new_version()
+    current = {t: store.current_entries(spark, root, t) for t in (jobs.STAGING, "fact")}
+    base = store.entries_at(spark, root, jobs.STAGING, base_version)
+    entries = merge_entries(spark, root, version, current, base, resolved, label_rows, districts)
+    jobs.validate_written(spark, entries)
+    store.commit(spark, root, version, entries | dict(marks or {}))
     return version
 
 
+def label_rows(archive: DataFrame, current: DataFrame, refresh: DataFrame) -> DataFrame:
+    """The raw rows that carry crime labels: both extracts and the re-pulls."""
+    return S.stack_extracts(archive, current).select(*rules.RAW_COLUMNS).unionByName(refresh.select(*rules.RAW_COLUMNS))
+
+
 def weekly_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Builds the star, merges ``report_refresh`` into it (latest pull wins,
     conflicting latest pulls quarantined, only touched years rewritten) and
@@ -178,8 +208,7 @@ def weekly_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     root = store.default_root(spark, data_dir, "upsert")
     base_version = jobs.branch_star(spark, data_dir, root)
     resolved = resolve(latest_pulls(refresh))
-    labels = S.stack_extracts(archive, current).select(*rules.RAW_COLUMNS).unionByName(refresh.select(*rules.RAW_COLUMNS))
-    apply_refresh(spark, root, resolved, base_version, labels, districts)
+    apply_refresh(spark, root, resolved, base_version, label_rows(archive, current, refresh), districts)
     return jobs.read_star(spark, root).fact
 
 
@@ -244,8 +273,7 @@ def incremental_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         jobs.write_model(spark, jobs.read_star(spark, root), root)
     before = {p: path for p, path in store.current_entries(spark, root, "fact")}
     resolved = resolve(latest_pulls(refresh))
-    labels = S.stack_extracts(archive, current).select(*rules.RAW_COLUMNS).unionByName(refresh.select(*rules.RAW_COLUMNS))
-    apply_refresh(spark, root, resolved, base_version, labels, districts)
+    apply_refresh(spark, root, resolved, base_version, label_rows(archive, current, refresh), districts)
     after = {p: path for p, path in store.current_entries(spark, root, "fact")}
     changed = sorted(p for p in after if before.get(p) != after[p]) + sorted(p for p in before if p not in after)
     write_model_years(spark, root, changed)
@@ -256,16 +284,7 @@ def write_model_years(spark: SparkSession, root: str, years: list[str], start: d
     """Rewrites the model fact for ``years`` from the current star, keeps
     the other model years, and rebuilds lookups and calendar."""
     version = store.new_version()
-    star = jobs.read_star(spark, root)
-    fact = star.fact.where(F.year("report_date").cast("string").isin(years))
-    built = model_plan.build_model(S.Star(stacked=None, by_number=None, reports=None, fact=fact, dims=star.dims), start)
-    keep = [(p, path) for p, path in store.current_entries(spark, root, "model_fact") if p not in years]
-    new = store.write_partitioned(jobs.display_names(built.fact), root, "model_fact", version, "Report Date") if years else []
-    entries = {"model_fact": keep + new}
-    full = model_plan.build_model(star, start)
-    tasks = {"calendar": lambda: store.write_table(full.calendar, root, "calendar", version)}
-    for name, lk in full.lookups.items():
-        tasks[name] = lambda name=name, lk=lk: store.write_table(lk, root, name, version)
-    entries.update(jobs.run_concurrently(tasks))
-    store.commit(spark, root, version, entries)
+    kept = [(p, path) for p, path in store.current_entries(spark, root, "model_fact") if p not in years]
+    entries = jobs.model_entries(jobs.read_star(spark, root), root, version, start, years)
+    store.commit(spark, root, version, entries | {"model_fact": kept + entries["model_fact"]})
     return version

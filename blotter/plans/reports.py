@@ -23,7 +23,7 @@ from blotter.operators import ranking
 from blotter.plans.model import Model, wide
 
 
-def _rows(model: Model, *cols: str) -> DataFrame:
+def model_rows(model: Model, *cols: str) -> DataFrame:
     """Model rows with only the columns a figure uses, plus ``year``."""
     need = list(dict.fromkeys(["report_date", *cols]))
     return wide(model, need).withColumn("year", F.year("report_date"))
@@ -31,17 +31,17 @@ def _rows(model: Model, *cols: str) -> DataFrame:
 
 def total_crimes(model: Model) -> DataFrame:
     """Total Crimes per area and year."""
-    return M.evaluate(_rows(model, "area"), ["area", "year"], ["crimes"])
+    return M.evaluate(model_rows(model, "area"), ["area", "year"], ["crimes"])
 
 
 def arrest_counts(model: Model) -> DataFrame:
     """Total Arrests and Total Crimes No Arrests per bureau and year."""
-    return M.evaluate(_rows(model, "bureau_lower", "status"), ["bureau_lower", "year"], ["crimes", "arrests", "no_arrests"])
+    return M.evaluate(model_rows(model, "bureau_lower", "status"), ["bureau_lower", "year"], ["crimes", "arrests", "no_arrests"])
 
 
 def juvenile_arrests(model: Model) -> DataFrame:
     """Juvenile Arrests per area and year."""
-    return M.evaluate(_rows(model, "area", "status", "person_type"), ["area", "year"], ["juvenile_arrests"])
+    return M.evaluate(model_rows(model, "area", "status", "person_type"), ["area", "year"], ["juvenile_arrests"])
 
 
 def sliced_measures(
@@ -52,7 +52,7 @@ def sliced_measures(
 ) -> DataFrame:
     """Crimes, arrests and juvenile arrests per area under slicers; the
     juvenile measure replaces the person-type slicer with its own."""
-    rows = _rows(model, "area", "victim_sex", "status", "person_type")
+    rows = model_rows(model, "area", "victim_sex", "status", "person_type")
     slicers = {k: v for k, v in (("victim_sex", victim_sex), ("year", year), ("person_type", person_type)) if v is not None}
     measures = {
         "crimes": (F.lit(True), {}),
@@ -67,12 +67,12 @@ def sliced_measures(
 
 def cluster_counts_with_total(model: Model) -> DataFrame:
     """Crimes per cluster plus the grand-total row."""
-    return M.with_grand_total(_rows(model, "crime_cluster"), "crime_cluster", {"crimes": M.crimes()})
+    return M.with_grand_total(model_rows(model, "crime_cluster"), "crime_cluster", {"crimes": M.crimes()})
 
 
 def crime_share_by_area(model: Model, year: int | None = None) -> DataFrame:
     """Total Crimes %: each area's share of the selected crimes."""
-    rows = _rows(model, "area")
+    rows = model_rows(model, "area")
     if year is not None:
         rows = rows.where(F.col("year") == year)
     return M.count_share(rows, ["area"], "crimes")
@@ -80,18 +80,18 @@ def crime_share_by_area(model: Model, year: int | None = None) -> DataFrame:
 
 def arrest_share_by_area(model: Model) -> DataFrame:
     """Total Arrests %: each area's share of all arrests."""
-    return M.count_share(_rows(model, "area", "status"), ["area"], "arrests")
+    return M.count_share(model_rows(model, "area", "status"), ["area"], "arrests")
 
 
 def juvenile_share_by_area(model: Model) -> DataFrame:
     """Juvenile Arrests %: each area's share of all juvenile arrests."""
-    return M.count_share(_rows(model, "area", "status", "person_type"), ["area"], "juvenile_arrests")
+    return M.count_share(model_rows(model, "area", "status", "person_type"), ["area"], "juvenile_arrests")
 
 
 def crimes_prev_year(model: Model) -> DataFrame:
     """Total Crimes Prev. Year at month grain per area, across every month of
     the model span."""
-    rows = _rows(model, "area")
+    rows = model_rows(model, "area")
     agg = rows.groupBy("area", F.trunc("report_date", "month").alias("month_start")).agg(M.crimes().alias("crimes"))
     out = M.previous_period(agg, ["area"], "month_start", ["crimes"], step="1 month", back_months=12)
     return out.select(
@@ -105,12 +105,12 @@ def crimes_prev_year(model: Model) -> DataFrame:
 
 def juvenile_prev_year(model: Model) -> DataFrame:
     """Juvenile Arrests Prev. Year per area and year."""
-    yoy = M.year_over_year(_rows(model, "area", "status", "person_type"), ["area"], "report_date", ["juvenile_arrests"], with_change=False)
+    yoy = M.year_over_year(model_rows(model, "area", "status", "person_type"), ["area"], "report_date", ["juvenile_arrests"], with_change=False)
     return yoy.select("area", "year", "juvenile_arrests", F.col("juvenile_arrests_prev").alias("juvenile_prev"))
 
 
 def _yoy(model: Model, group: str, measure: str, cols: Sequence[str], prev_name: str) -> DataFrame:
-    yoy = M.year_over_year(_rows(model, group, *cols), [group], "report_date", [measure])
+    yoy = M.year_over_year(model_rows(model, group, *cols), [group], "report_date", [measure])
     return yoy.select(group, "year", measure, F.col(measure + "_prev").alias(prev_name), F.col(measure + "_change").alias("change"))
 
 
@@ -133,7 +133,7 @@ def area_year_dashboard(model: Model) -> DataFrame:
     """Crimes, arrests and juvenile arrests per area and year with their
     previous-year values and changes."""
     yoy = M.year_over_year(
-        _rows(model, "area", "status", "person_type"), ["area"], "report_date", ["crimes", "arrests", "juvenile_arrests"]
+        model_rows(model, "area", "status", "person_type"), ["area"], "report_date", ["crimes", "arrests", "juvenile_arrests"]
     )
     return yoy.select(
         "area", "year", "crimes", "arrests", "juvenile_arrests",
@@ -144,7 +144,7 @@ def area_year_dashboard(model: Model) -> DataFrame:
 
 def top_areas(model: Model, n: int = 5, start: dt.date = rules.MODEL_START) -> DataFrame:
     """Total Crimes Top N Areas: areas whose dense rank by crimes is within n."""
-    rows = _rows(model, "area").where(F.col("report_date") >= F.lit(start))
+    rows = model_rows(model, "area").where(F.col("report_date") >= F.lit(start))
     out = ranking.top_n_dense(rows, "area", n, "crimes", "area_rank")
     return out.select("area", "crimes", F.col("area_rank").cast("int"))
 
@@ -152,25 +152,25 @@ def top_areas(model: Model, n: int = 5, start: dt.date = rules.MODEL_START) -> D
 def most_common_crime(model: Model) -> DataFrame:
     """Most Common Crime per year, upper-cased, intimate-partner labels
     merged after ranking."""
-    out = ranking.most_common(_rows(model, "crime_description"), "crime_description", ["year"], rules.MOST_COMMON_ALIASES)
+    out = ranking.most_common(model_rows(model, "crime_description"), "crime_description", ["year"], rules.MOST_COMMON_ALIASES)
     return out.select("year", F.col("top_label").alias("top_crime"), "crimes")
 
 
 def top_clusters_frequency(model: Model, n: int = 5, clusters: Sequence[str] | None = None) -> DataFrame:
     """Top Clusters Frequency: shares of the top-n clusters by crimes."""
-    out = ranking.top_n_share_by(_rows(model, "crime_cluster"), "crime_cluster", n, "crimes", "crimes", clusters, "cluster_rank")
+    out = ranking.top_n_share_by(model_rows(model, "crime_cluster"), "crime_cluster", n, "crimes", "crimes", clusters, "cluster_rank")
     return out.select("crime_cluster", "is_total", "cluster_rank", "share")
 
 
 def top_clusters_arrest_share(model: Model, n: int = 5, clusters: Sequence[str] | None = None) -> DataFrame:
     """Top Clusters Arrests %: arrest shares of the top-n clusters ranked by
     crimes."""
-    out = ranking.top_n_share_by(_rows(model, "crime_cluster", "status"), "crime_cluster", n, "crimes", "arrests", clusters, "cluster_rank")
+    out = ranking.top_n_share_by(model_rows(model, "crime_cluster", "status"), "crime_cluster", n, "crimes", "arrests", clusters, "cluster_rank")
     return out.select("crime_cluster", "is_total", "cluster_rank", "share")
 
 
 def _card(model: Model, measure: str, cols: Sequence[str], millions: bool) -> DataFrame:
-    rows = _rows(model, *cols)
+    rows = model_rows(model, *cols)
     agg = rows.rollup("year").agg(M.MEASURES[measure]().alias(measure), F.grouping("year").alias("_g"))
     return agg.select(
         F.when(F.col("_g") == 0, F.col("year")).alias("year"),
@@ -206,7 +206,7 @@ def year_range_title(model: Model) -> DataFrame:
 
 def top_location_types_by_area(model: Model, n: int = 5) -> DataFrame:
     """The n most frequent premises types in each area."""
-    agg = M.evaluate(_rows(model, "area", "location_type", "loc_type_description"),
+    agg = M.evaluate(model_rows(model, "area", "location_type", "loc_type_description"),
                      ["area", "location_type", "loc_type_description"], ["crimes"])
     top = ranking.top_per_group(agg, ["area"], [F.col("crimes").desc(), F.col("location_type").asc()], n, "type_rank")
     return top.select("area", F.col("type_rank").cast("int"), "location_type", "loc_type_description", "crimes")
@@ -214,7 +214,7 @@ def top_location_types_by_area(model: Model, n: int = 5) -> DataFrame:
 
 def street_hotspots(model: Model, n: int = 10) -> DataFrame:
     """The n streets with most reports in each area."""
-    rows = _rows(model, "area", "rounded_street").where(F.col("rounded_street").isNotNull())
+    rows = model_rows(model, "area", "rounded_street").where(F.col("rounded_street").isNotNull())
     agg = M.evaluate(rows, ["area", "rounded_street"], ["crimes"])
     top = ranking.top_per_group(agg, ["area"], [F.col("crimes").desc(), F.col("rounded_street").asc()], n, "street_rank")
     return top.select("area", F.col("street_rank").cast("int"), "rounded_street", "crimes")
@@ -222,12 +222,12 @@ def street_hotspots(model: Model, n: int = 10) -> DataFrame:
 
 def age_group_profile(model: Model) -> DataFrame:
     """Crimes by victim age group, sex and year."""
-    return M.evaluate(_rows(model, "victim_age_group", "sex_description"), ["year", "victim_age_group", "sex_description"], ["crimes"])
+    return M.evaluate(model_rows(model, "victim_age_group", "sex_description"), ["year", "victim_age_group", "sex_description"], ["crimes"])
 
 
 def violent_share_by_area_year(model: Model) -> DataFrame:
     """Share of violent crimes per area and year."""
-    rows = _rows(model, "area", "violent")
+    rows = model_rows(model, "area", "violent")
     agg = rows.groupBy("area", "year").agg(M.crimes().alias("crimes"), F.count_if(F.col("violent") == rules.VIOLENT).alias("violent"))
     return agg.select("area", "year", "crimes", F.col("violent").cast("long"),
                       (F.col("violent").cast("double") / F.col("crimes").cast("double")).alias("share"))
@@ -235,7 +235,7 @@ def violent_share_by_area_year(model: Model) -> DataFrame:
 
 def firearm_crimes_by_bureau(model: Model) -> DataFrame:
     """Firearm and non-firearm reports per bureau and year."""
-    rows = _rows(model, "bureau_lower", "weapon_type")
+    rows = model_rows(model, "bureau_lower", "weapon_type")
     firearm = F.count_if(F.col("weapon_type") == rules.FIREARM)
     agg = rows.groupBy("bureau_lower", "year").agg(firearm.alias("firearm"), M.crimes().alias("crimes"))
     return agg.select("bureau_lower", "year", F.col("firearm").cast("long"),
@@ -244,17 +244,17 @@ def firearm_crimes_by_bureau(model: Model) -> DataFrame:
 
 def ethnicity_group_counts(model: Model) -> DataFrame:
     """Victims per ethnicity group and year, with arrests."""
-    return M.evaluate(_rows(model, "ethnicity_group", "status"), ["ethnicity_group", "year"], ["crimes", "arrests"])
+    return M.evaluate(model_rows(model, "ethnicity_group", "status"), ["ethnicity_group", "year"], ["crimes", "arrests"])
 
 
 def victim_sex_by_cluster(model: Model) -> DataFrame:
     """Crimes per crime cluster and victim sex."""
-    return M.evaluate(_rows(model, "crime_cluster", "victim_sex"), ["crime_cluster", "victim_sex"], ["crimes"])
+    return M.evaluate(model_rows(model, "crime_cluster", "victim_sex"), ["crime_cluster", "victim_sex"], ["crimes"])
 
 
 def monthly_trend(model: Model) -> DataFrame:
     """Crimes per month and cluster over every month of the model span."""
-    rows = _rows(model, "crime_cluster")
+    rows = model_rows(model, "crime_cluster")
     agg = rows.groupBy("crime_cluster", F.trunc("report_date", "month").alias("m")).agg(M.crimes().alias("crimes"))
     grid = M.dense_periods(agg, ["crime_cluster"], "m", "1 month")
     right = agg.select(F.col("crime_cluster").alias("_c"), F.col("m").alias("_m"), F.col("crimes").alias("_n"))
@@ -266,7 +266,7 @@ def monthly_trend(model: Model) -> DataFrame:
 def quarterly_arrests(model: Model) -> DataFrame:
     """Crimes, arrests and juvenile arrests per quarter over every quarter of
     the model span."""
-    rows = _rows(model, "status", "person_type")
+    rows = model_rows(model, "status", "person_type")
     names = ["crimes", "arrests", "juvenile_arrests"]
     agg = rows.groupBy(F.trunc("report_date", "quarter").alias("q")).agg(*[M.MEASURES[m]().alias(m) for m in names])
     grid = M.dense_periods(agg, [], "q", "3 months")
@@ -279,7 +279,7 @@ def quarterly_arrests(model: Model) -> DataFrame:
 def intersection_hotspots(model: Model, n: int = 20) -> DataFrame:
     """The n street and cross-street pairs with most reports. Spark keeps a
     running top-n per task (TakeOrderedAndProject) before the final merge."""
-    rows = _rows(model, "rounded_street", "cross_street").where(
+    rows = model_rows(model, "rounded_street", "cross_street").where(
         F.col("rounded_street").isNotNull() & F.col("cross_street").isNotNull()
     )
     agg = M.evaluate(rows, ["rounded_street", "cross_street"], ["crimes"])
@@ -304,7 +304,7 @@ def geo_grid_counts(fact: DataFrame, start: dt.date = rules.MODEL_START) -> Data
 
 def district_crime_density(model: Model, district_dim: DataFrame) -> DataFrame:
     """Reports per district and per unit of its shape area."""
-    agg = M.evaluate(_rows(model, "district"), ["district"], ["crimes"])
+    agg = M.evaluate(model_rows(model, "district"), ["district"], ["crimes"])
     joined = agg.join(district_dim.select("district", "shape_area"), "district", "inner")
     return joined.select(
         "district", "crimes", "shape_area",
@@ -315,7 +315,7 @@ def district_crime_density(model: Model, district_dim: DataFrame) -> DataFrame:
 def arrest_rate_by_area_year(model: Model) -> DataFrame:
     """Arrests per crime for each area and year: a rate within the group,
     unlike the dashboard's arrest share, which divides by all arrests."""
-    agg = M.evaluate(_rows(model, "area", "status"), ["area", "year"], ["crimes", "arrests"])
+    agg = M.evaluate(model_rows(model, "area", "status"), ["area", "year"], ["crimes", "arrests"])
     return agg.withColumn("arrest_rate", F.col("arrests").cast("double") / F.col("crimes").cast("double"))
 
 
@@ -325,7 +325,7 @@ def district_coverage(model: Model, district_dim: DataFrame) -> DataFrame:
     renumbered districts. The district-by-year grid is generated per
     district from the span of the aggregated counts (no join), then the
     years with reports are removed by an anti join on aggregated rows."""
-    counts = _rows(model, "district").groupBy("district", F.make_date("year", F.lit(1), F.lit(1)).alias("y")).agg(
+    counts = model_rows(model, "district").groupBy("district", F.make_date("year", F.lit(1), F.lit(1)).alias("y")).agg(
         M.crimes().alias("crimes")
     )
     members = district_dim.select("district", F.lit(None).cast("date").alias("y"), F.lit(0).cast("long").alias("crimes"))
@@ -360,7 +360,7 @@ def filter_context(
     cross_filter = cross_filter or {}
     needed = set(rows_by) | set(filters) | set(cross_filter) | {"status", "person_type"}
     needed.discard("year")
-    rows = _rows(model, *sorted(needed))
+    rows = model_rows(model, *sorted(needed))
     for col, value in filters.items():
         rows = rows.where(M._slicer_predicate(col, value))
     highlight = F.lit(True)

@@ -34,6 +34,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 PARTITION_COLUMN = "report_year"
+#: Manifest entry that holds the fingerprint of a build's input files.
+INPUTS = "_inputs"
 
 _MANIFEST_SCHEMA = StructType(
     [
@@ -92,33 +94,23 @@ def default_root(spark: SparkSession, inputs: str, name: str = "warehouse") -> s
     return f"{checkpoint_dir(spark)}/blotter-{name}-{tag}-{code_tag()}"
 
 
-def modified_at(spark: SparkSession, path: str) -> float | None:
-    """Latest modification time (epoch seconds) of a file or of a folder
-    and the files directly in it, through the Hadoop file system; None when
-    unknown."""
-    try:
-        jvm = spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        status = fs.getFileStatus(hpath)
-        latest = status.getModificationTime()
-        if status.isDirectory():
-            for child in fs.listStatus(hpath):
-                latest = max(latest, child.getModificationTime())
-        return latest / 1000.0
-    except Exception:
-        return None
+def fingerprint(spark: SparkSession, tables: list[DataFrame]) -> str:
+    """Identifies the exact files that tables are read from, by path, length
+    and modification time. A replaced file changes it even if the new one is
+    older; no job runs."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    digest = hashlib.sha1()
+    for file in sorted(f for table in tables for f in table.inputFiles()):
+        path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file))
+        status = path.getFileSystem(conf).getFileStatus(path)
+        digest.update(f"{file} {status.getLen()} {status.getModificationTime()}\n".encode())
+    return digest.hexdigest()
 
 
-def is_fresh(snap: dict[str, dict], spark: SparkSession, table: str, inputs: list[str]) -> bool:
-    """True when ``table`` has a committed version newer than every input."""
-    at = snap.get(table, {}).get("committed_at")
-    if at is None:
-        return False
-    stamps = [modified_at(spark, p) for p in inputs]
-    if any(s is None for s in stamps):
-        return False
-    return at.replace(tzinfo=dt.timezone.utc).timestamp() > max(stamps)
+def is_fresh(snap: dict[str, dict], inputs: str) -> bool:
+    """True when the committed build was made from the files that the
+    fingerprint ``inputs`` stands for."""
+    return [part for part, _ in snap.get(INPUTS, {}).get("entries", [])] == [inputs]
 
 
 def new_version() -> str:
@@ -132,9 +124,13 @@ def _manifest_path(root: str) -> str:
 
 
 def _read_manifest(spark: SparkSession, root: str) -> DataFrame | None:
+    """The manifest; None if the store has none yet. Any other failure is
+    raised, as a store that can't be read isn't an empty one."""
     try:
         return spark.read.schema(_MANIFEST_SCHEMA).parquet(_manifest_path(root))
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -145,10 +141,7 @@ def snapshot(spark: SparkSession, root: str) -> dict[str, dict]:
     manifest = _read_manifest(spark, root)
     if manifest is None:
         return {}
-    try:
-        rows = manifest.collect()
-    except Exception:
-        return {}
+    rows = manifest.collect()
     latest: dict[str, str] = {}
     for r in rows:
         if r["version"] > latest.get(r["table"], ""):
@@ -245,6 +238,12 @@ def entries_at(spark: SparkSession, root: str, table: str, version: str) -> list
     return [(r["partition"], r["path"]) for r in rows]
 
 
+def first_version(spark: SparkSession, root: str, table: str) -> str | None:
+    """The first version of ``table`` that was committed; None without any."""
+    manifest = _read_manifest(spark, root)
+    return manifest and manifest.where(F.col("table") == table).agg(F.min("version")).first()[0]
+
+
 # DataFrames over committed folders, per session. A committed folder never
 # changes, so its file listing and schema are resolved once per session.
 _READ_CACHE: dict[tuple, DataFrame] = {}

@@ -19,14 +19,16 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter import rules
 from blotter.plans import jobs
 from blotter.plans import refresh as R
-from blotter.plans import star as S
 from blotter.sources import store
 from blotter.sources.extracts import REFRESH_SCHEMA, read_inputs, read_refresh, table_path
 
 
+#: Manifest entry that holds the number of the last merged micro-batch.
+BATCH = "_stream_batch"
+
+
 def refresh_source(spark: SparkSession, folder: str, pattern: str | None = None, max_files: int | None = None) -> DataFrame:
     """The re-pulls landing in ``folder`` as a stream of Parquet files
     (optionally only names matching ``pattern``), at most ``max_files`` per
@@ -62,12 +64,15 @@ def start_refresh_stream(
 ):
     """Starts the merge of ``source`` into the build under ``root`` that
     ``base_version`` committed. Restarting with the same ``checkpoint``
-    resumes after the last completed micro-batch. Returns the running
-    query."""
+    resumes after the last completed micro-batch: each one commits its number
+    with its merge, so none is merged twice. Returns the running query."""
     checkpoint = checkpoint or f"{root}/_streams/{base_version}"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        R.apply_refresh(spark, root, R.resolve(batch), base_version, label_rows, districts)
+        done = [int(n) for n, path in store.current_entries(spark, root, BATCH) if path == checkpoint]
+        if batch_id > max(done, default=-1):
+            marks = {BATCH: [(str(batch_id), checkpoint)]}
+            R.apply_refresh(spark, root, R.resolve(batch), base_version, label_rows, districts, marks)
 
     writer = (
         R.latest_pulls(source)
@@ -80,17 +85,18 @@ def start_refresh_stream(
     return writer.start()
 
 
-def refresh_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Builds the star from ``data_dir``, streams ``report_refresh`` into it
-    until the available rows are consumed, and returns the merged fact."""
+def refresh_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Streams the rows of ``report_refresh`` that have arrived since the last
+    call into the star of ``data_dir`` and returns the merged fact. The merged
+    star and the stream's progress lie under ``root`` (default: a store of its
+    own for each build of the star), where a further call goes on."""
     archive, current, districts = read_inputs(spark, data_dir)
-    root = store.default_root(spark, data_dir, "stream")
-    base_version = jobs.branch_star(spark, data_dir, root)
+    if root is None:
+        built = store.snapshot(spark, jobs.ensure_star(spark, data_dir))["fact"]["version"]
+        root = store.default_root(spark, data_dir, f"stream-{built}")
+    base_version = store.first_version(spark, root, jobs.STAGING) or jobs.branch_star(spark, data_dir, root)
     refresh_file = table_path(data_dir, "report_refresh")
-    labels = S.stack_extracts(archive, current).select(*rules.RAW_COLUMNS).unionByName(
-        read_refresh(spark, refresh_file).select(*rules.RAW_COLUMNS)
-    )
-    source = table_source(spark, refresh_file)
-    query = start_refresh_stream(spark, source, root, base_version, labels, districts)
+    labels = R.label_rows(archive, current, read_refresh(spark, refresh_file))
+    query = start_refresh_stream(spark, table_source(spark, refresh_file), root, base_version, labels, districts)
     query.awaitTermination()
     return jobs.read_star(spark, root).fact
