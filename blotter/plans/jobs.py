@@ -244,6 +244,15 @@ def ensure_star(spark: SparkSession, data_dir: str) -> str:
     return root
 
 
+def ensure_model(spark: SparkSession, data_dir: str) -> str:
+    """Like :func:`ensure_star`, with a model written from that star."""
+    root = ensure_star(spark, data_dir)
+    snap = store.snapshot(spark, root)
+    if "model_fact" not in snap or snap["model_fact"]["version"] < snap["fact"]["version"]:
+        write_model(spark, read_star(spark, root), root)
+    return root
+
+
 def model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shapes the reporting model over the current star (building the star
     first when it is missing or stale); returns the committed model fact."""

@@ -190,3 +190,25 @@ def unknown_member_rates(star: S.Star) -> DataFrame:
         "unknown_rows",
         F.try_divide(F.col("unknown_rows").cast("double"), F.nullif(F.col("_all"), F.lit(0)).cast("double")).alias("share"),
     )
+
+
+def dictionary(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Rows, missing values and distinct values of every column, counted in
+    one pass for each table."""
+    parts = []
+    for name, table in tables.items():
+        quoted = [F.col(f"`{c}`") for c in table.columns]
+        counts = table.agg(
+            F.count("*").alias("rows"),
+            *[F.count(c).alias(f"n{i}") for i, c in enumerate(quoted)],
+            *[F.count_distinct(c).alias(f"d{i}") for i, c in enumerate(quoted)],
+        )
+        rows = [
+            F.struct(
+                F.lit(name).alias("table_name"), F.lit(c).alias("column_name"), F.col("rows"),
+                (F.col("rows") - F.col(f"n{i}")).alias("nulls"), F.col(f"d{i}").alias("distinct_values"),
+            )
+            for i, c in enumerate(table.columns)
+        ]
+        parts.append(counts.select(F.inline(F.array(*rows))))
+    return integrity.union_checks(parts)

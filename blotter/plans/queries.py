@@ -10,11 +10,12 @@ columns each figure does not use and shuffles the reports once.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from blotter import rules
 from blotter.plans import jobs
 from blotter.plans import model as model_plan
-from blotter.plans import quality, reports
+from blotter.plans import patterns, quality, reports
 from blotter.plans import star as S
 from blotter.sources import store
 from blotter.sources.extracts import read_inputs
@@ -266,6 +267,26 @@ def district_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.district_coverage(load_model(spark, data_dir), star.dim("district_dim"))
 
 
+def near_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return patterns.near_repeats(load_star(spark, data_dir))
+
+
+crime_spikes = _figure(patterns.crime_spikes)
+period_comparison = _figure(patterns.period_comparison)
+
+
+def model_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every table and column of the written reporting model under its display
+    name, with rows, missing and distinct values (written first if there is no
+    model of the current star)."""
+    root = jobs.ensure_model(spark, data_dir)
+    snap = store.snapshot(spark, root)
+    tables = {}
+    for table, (name, columns) in model_plan.DISPLAY_NAMES.items():
+        tables[name] = store.read_current(spark, root, table, snap=snap).select([F.col(f"`{c}`") for c in columns.values()])
+    return quality.dictionary(tables)
+
+
 def report_filter_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dashboard visual: crimes, arrests and juvenile arrests per area for
     female victims in 2022 and 2023, cross-highlighted by the Assault

@@ -81,7 +81,7 @@ REASONS = ("missing_key", "bad_key", "missing_date", "bad_date", "missing_crime"
 _CODE_COLUMNS = ("crm_cd", "premis_cd", "weapon_used_cd", "rpt_dist_no")
 
 
-def _staging_columns() -> list[Column]:
+def staging_columns() -> list[Column]:
     return [
         F.col("crime_key"),
         parse.report_date("date_rptd").alias("report_date"),
@@ -160,7 +160,7 @@ def parse_reports(rows: DataFrame) -> DataFrame:
     """Raw rows (``crime_key`` plus the 20 text columns) that pass
     validation, parsed into the typed staging columns."""
     valid = rows.where(rejection_reason().isNull())
-    return valid.select(*_staging_columns())
+    return valid.select(*staging_columns())
 
 
 def _status_key(c: Column | str) -> Column:
@@ -168,9 +168,9 @@ def _status_key(c: Column | str) -> Column:
     return classify.recode(c, mapping, rules.STATUS_UNKNOWN[0]).cast("smallint")
 
 
-def fact_from_reports(reports: DataFrame) -> DataFrame:
+def fact_from_reports(reports: DataFrame, *also: str) -> DataFrame:
     """The fact rows: member keys by expression (unknown members included),
-    cleaned streets and coordinates."""
+    cleaned streets and coordinates; ``also`` names columns to carry along."""
     sex = F.col("sex_code")
     descent = F.col("descent_code")
     return reports.select(
@@ -196,6 +196,7 @@ def fact_from_reports(reports: DataFrame) -> DataFrame:
         text.clean_street("cross_street_raw").alias("cross_street"),
         F.when(F.col("lat") != 0, F.col("lat")).alias("latitude"),
         F.when(F.col("lon") != 0, F.col("lon")).alias("longitude"),
+        *also,
     )
 
 

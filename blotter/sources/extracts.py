@@ -1,9 +1,9 @@
 """Readers for the raw inputs of the warehouse.
 
 The extracts arrive with every value as text. They are read with a fixed,
-declared all-text schema (never inferred), so a changed file layout fails at
-the scan instead of silently retyping a column, and typing happens later,
-column by column, with explicit parsers.
+declared all-text schema (never inferred), and typing happens later, column by
+column, with explicit parsers. CSV exports are read by the column names in their
+headers, see :mod:`blotter.sources.csv_exports`.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 from blotter import rules
+from blotter.sources.csv_exports import read_csv_exports
 
 RAW_SCHEMA = StructType([StructField(c, StringType(), True) for c in rules.RAW_COLUMNS])
 
@@ -50,23 +51,12 @@ def read_districts(spark: SparkSession, path: str, fmt: str = "parquet") -> Data
 
 
 def read_raw_csv(spark: SparkSession, path: str, schema: StructType | list[str] | tuple[str, ...]) -> DataFrame:
-    """A quoted CSV export read as text with a header row.
-
-    ``schema`` is a StructType or a list of column names (all read as text).
-    Quotes and escapes follow the export's convention (``"`` doubled inside
-    quoted values), so descriptions with commas survive.
-    """
+    """The columns of ``schema`` (a StructType, or names of text columns) from
+    CSV exports, found by header name."""
     if not isinstance(schema, StructType):
         schema = StructType([StructField(c, StringType(), True) for c in schema])
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("multiLine", False)
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-    )
+    rows = read_csv_exports(spark, path, schema.fieldNames())
+    return rows.select([F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def read_table(spark: SparkSession, name_or_path: str) -> DataFrame:
