@@ -17,12 +17,12 @@ Repeated rows are scored alike.
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import cached_property
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +35,8 @@ PRIOR_WEIGHT = 3.0
 STEM = 4
 #: Share of examples from which a word counts as common; only speed depends on it.
 COMMON = 0.02
+#: Documents whose words are looked up together.
+COUNTED = 2000
 #: Words of a document that are reported.
 SHOWN = 10
 
@@ -48,47 +50,44 @@ class Vocabulary:
     """The words and stems of the examples, with a weight for each. A stem is
     the first STEM letters of a word."""
 
-    def __init__(self, texts: Sequence[str], toxic: np.ndarray):
-        self.words: dict[str, int] = {}
-        self.stems: dict[str, int] = {}
-        self.size = 0
-        for text in texts:
-            for word in text.split():
-                if word not in self.words:
-                    self.words[word] = self.size
-                    self.size += 1
-                if word[:STEM] not in self.stems:
-                    self.stems[word[:STEM]] = self.size
-                    self.size += 1
-        n, k = np.zeros(self.size), np.zeros(self.size)
-        for text, bad in zip(texts, toxic, strict=True):
-            at, _ = self.count(text)
-            n[at] += 1
-            k[at] += bad
-        p = float(np.mean(toxic)) if len(toxic) else 0.0
-        self.telling = 1 + np.abs(k - n * p) / np.sqrt(n * p * (1 - p) + 1)
-        self.weight = self.telling
-
-    def count(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        """Places of the words and stems of a text, and how often each occurs."""
-        at, times = [], []
-        for word, n in Counter(text.split()).items():
-            for place in (self.words.get(word), self.stems.get(word[:STEM])):
-                if place is not None:
-                    at.append(place)
-                    times.append(n)
-        at, first = np.unique(np.array(at, np.int32), return_inverse=True)
-        return at, np.bincount(first, times, len(at))
+    def __init__(self, words: pa.Array, stems: pa.Array, telling: np.ndarray):
+        """``telling``: of the words, then of the stems."""
+        self.words, self.stems, self.telling = words, stems, telling
+        self.size, self.weight = len(telling), telling
+
+    def count(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each text in turn the places of its words and stems, ascending,
+        and how often each occurs; and where the next text begins."""
+        split = pc.split_pattern(texts, " ")
+        coded = split.flatten().dictionary_encode()
+        found, number = coded.dictionary, coded.indices.to_numpy()
+        word = pc.fill_null(pc.index_in(found, self.words), -1).to_numpy()
+        stem = pc.fill_null(pc.index_in(pc.utf8_slice_codeunits(found, 0, STEM), self.stems), -1).to_numpy()
+        text = np.repeat(np.arange(len(texts)), np.diff(split.offsets.to_numpy())) * self.size
+        stem = np.where(stem < 0, -1, stem + len(self.words))
+        both = np.concatenate([(text + place[number])[place[number] >= 0] for place in (word, stem)])
+        both, times = np.unique(both, return_counts=True)
+        ends = np.searchsorted(both, np.arange(1, len(texts) + 1) * self.size)
+        return both % max(1, self.size), times, ends
 
     def weigh(self, documents: int, frequency: np.ndarray) -> None:
         """Sets the weights; ``frequency``: documents that have each term."""
         self.weight = self.telling * np.log(1 + documents / np.maximum(frequency, 1))
 
-    def vector(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        """Places and weights of a text's terms, of length one together."""
-        at, times = self.count(text)
+    def vectors(self, texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Places and weights of each text's terms, of length one together."""
+        at, times, ends = self.count(texts)
         weights = (1 + np.log(times)) * self.weight[at]
-        return at, (weights / (np.linalg.norm(weights) or 1)).astype(np.float32)
+        rows = zip(np.split(at.astype(np.int32), ends[:-1]), np.split(weights, ends[:-1]), strict=True)
+        return [(places, (w / (np.linalg.norm(w) or 1)).astype(np.float32)) for places, w in rows]
+
+
+def _texts(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
+    """Slices of the batches, with their texts."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            part = batch.slice(start, rows)
+            yield part, part["text"].cast(pa.large_string())
 
 
 class Index:
@@ -152,60 +151,94 @@ class Index:
             yield float(vote), self.ids[rows[:3]].tolist()
 
 
+class Examples:
+    """The examples' vectors as they are sent to the executors. Each Python
+    worker makes the index of them once."""
+
+    def __init__(self, vocabulary: Vocabulary, rows: pa.Table):
+        self.vocabulary, self.rows = vocabulary, rows
+
+    @cached_property
+    def index(self) -> Index:
+        read = lambda name, kind: [np.frombuffer(v.as_buffer(), kind) for v in self.rows[name]]
+        vectors = list(zip(read("at", np.int32), read("weights", np.float32), strict=True))
+        return Index(self.rows["doc_id"].to_numpy(), self.rows["toxic"].to_numpy().astype(float), vectors, self.vocabulary.size)
+
+
+def _vocabulary(known: DataFrame) -> Vocabulary:
+    """The examples' words and stems, and how telling each one is."""
+    words = F.array_distinct(F.array_remove(F.split("text", " "), ""))
+    terms = known.select("toxic", words.alias("word")).select(
+        "toxic", F.explode(F.array(F.struct(F.lit(False).alias("stem"), F.col("word").alias("terms")), F.struct(
+            F.lit(True).alias("stem"), F.array_distinct(F.transform("word", lambda w: F.substring(w, 1, STEM))).alias("terms")
+        ))).alias("kind")
+    ).select("toxic", "kind.stem", F.explode("kind.terms").alias("term"))
+    counts = terms.groupBy("stem", "term").agg(F.count("*").alias("n"), F.sum("toxic").alias("k")).toArrow()
+    counts = counts.sort_by([("stem", "ascending"), ("term", "ascending")]).combine_chunks()
+    n, k = (counts[c].to_numpy().astype(float) for c in ("n", "k"))
+    p = known.agg(F.avg("toxic")).first()[0] or 0.0
+    telling = 1 + np.abs(k - n * p) / np.sqrt(n * p * (1 - p) + 1)
+    names = pa.concat_arrays([pa.array([], pa.large_string()), *counts["term"].cast(pa.large_string()).chunks])
+    n_words = len(names) - (pc.sum(counts["stem"]).as_py() or 0)
+    return Vocabulary(names.slice(0, n_words), names.slice(n_words), telling)
+
+
 def score_documents(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> DataFrame:
     """doc_id, score (0 to 1), evidence (doc_ids of the nearest examples) and
     words (those that weigh most, SHOWN at most) of every document.
 
     ``docs`` has doc_id and text; ``labels`` has doc_id and toxic, and only
-    its rows teach. At most ``examples`` of them are used, drawn by hash.
+    its rows teach. At most ``examples`` of them are used, drawn by hash. The
+    driver receives their words and vectors, but no texts.
     """
     context = docs.sparkSession.sparkContext
     chosen = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", "toxic")
     chosen = saved(chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(examples))
     rows = docs.select(F.col("doc_id").cast("long"), letters(F.col("text")).alias("text"))
-    known = rows.join(F.broadcast(chosen), "doc_id").toPandas().sort_values(["doc_id", "text"])
-    toxic = known["toxic"].to_numpy(float)
-    vocabulary = Vocabulary(known["text"].tolist(), toxic)
+    known = saved(rows.join(F.broadcast(chosen), "doc_id"))
+    vocabulary = _vocabulary(known)
     shared = context.broadcast(vocabulary)
 
-    def frequencies(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, documents = np.zeros(shared.value.size, np.int64), 0
-        for frame in frames:
-            documents += len(frame)
-            for text in frame["text"]:
-                found[shared.value.count(text)[0]] += 1
+        for part, texts in _texts(batches, COUNTED):
+            documents += len(part)
+            found += np.bincount(shared.value.count(texts)[0], minlength=len(found))
         at = np.flatnonzero(found)
         # The number of documents comes along as place -1.
-        yield pd.DataFrame({"at": np.append(at, -1), "n": np.append(found[at], documents)})
+        yield pa.RecordBatch.from_pydict({"at": np.append(at, -1), "n": np.append(found[at], documents)})
 
-    counted = rows.select("text").mapInPandas(frequencies, "at int, n long").groupBy("at").agg(F.sum("n").alias("n")).toPandas()
+    counted = rows.select("text").mapInArrow(frequencies, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).toArrow()
     frequency = np.zeros(vocabulary.size + 1)
-    frequency[counted["at"].to_numpy(np.int64)] = counted["n"]
+    frequency[counted["at"].to_numpy()] = counted["n"].to_numpy()
     vocabulary.weigh(frequency[-1], frequency[:-1])
-    vectors = [vocabulary.vector(text) for text in known["text"]]
-    index = Index(known["doc_id"].to_numpy(np.int64), toxic, vectors, vocabulary.size)
-    del vectors, known
-    model = context.broadcast((vocabulary.weight, index))
-
-    def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        vocabulary = shared.value
-        vocabulary.weight, index = model.value
-        names = list(vocabulary.words)
-        places = np.array(list(vocabulary.words.values()), np.int32)  # ascending
-        is_word = np.zeros(vocabulary.size, bool)
-        is_word[places] = True
-        for whole in frames:
-            for start in range(0, len(whole), BATCH):
-                frame = whole.iloc[start : start + BATCH]
-                vectors = [vocabulary.vector(text) for text in frame["text"]]
-                found = list(index.scores(vectors))
-                telling = []
-                for at, weights in vectors:
-                    words = is_word[at]
-                    best = at[words][np.argsort(-weights[words], kind="stable")[:SHOWN]]
-                    telling.append([names[i] for i in np.searchsorted(places, best)])
-                yield frame[["doc_id"]].assign(
-                    score=[s for s, _ in found], evidence=[e for _, e in found], words=telling
-                )
-
-    return rows.mapInPandas(score, "doc_id long, score double, evidence array<long>, words array<string>")
+    shared = context.broadcast(vocabulary)
+
+    def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, texts in _texts(batches, COUNTED):
+            found = shared.value.vectors(texts)
+            columns = {name: [v[i].tobytes() for v in found] for i, name in enumerate(("at", "weights"))}
+            yield pa.RecordBatch.from_pydict({"doc_id": part["doc_id"], "toxic": part["toxic"].cast(pa.int32())} | columns)
+
+    taught = known.mapInArrow(vectors, "doc_id long, toxic int, at binary, weights binary").toArrow()
+    model = context.broadcast(Examples(vocabulary, taught.sort_by([("doc_id", "ascending")])))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary, index = model.value.vocabulary, model.value.index
+        n_words = len(vocabulary.words)
+        for part, texts in _texts(batches, COUNTED):
+            asked = vocabulary.vectors(texts)
+            found = [row for i in range(0, len(asked), BATCH) for row in index.scores(asked[i : i + BATCH])]
+            best = []
+            for at, weights in asked:
+                last = np.searchsorted(at, n_words)
+                best.append(at[np.argsort(-weights[:last], kind="stable")[:SHOWN]])
+            words = vocabulary.words.take(pa.array(np.concatenate([*best, np.empty(0, np.int32)]))).cast(pa.string())
+            ends = np.cumsum([0, *map(len, best)]).astype(np.int32)
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": part["doc_id"], "score": [s for s, _ in found],
+                "evidence": pa.array([e for _, e in found], pa.list_(pa.int64())),
+                "words": pa.ListArray.from_arrays(pa.array(ends), words),
+            })
+
+    return rows.mapInArrow(score, "doc_id long, score double, evidence array<long>, words array<string>")
