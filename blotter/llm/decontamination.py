@@ -18,6 +18,8 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blotter.llm.saving import saved
+from blotter.llm.selection import without_ids
 from blotter.llm.words import let, shingles
 
 BITS, BLOCKS, RADIUS = 64, 8, 23
@@ -123,5 +125,5 @@ def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.8) -> Dat
 
 def remove_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.8) -> DataFrame:
     """The documents that hold no benchmark item, with their own columns."""
-    leaks = find_leaks(docs, items, threshold).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    leaks = saved(find_leaks(docs, items, threshold).select("doc_id").distinct())
+    return without_ids(docs, leaks).select(docs.columns)

@@ -236,6 +236,6 @@ def group_similar(docs: DataFrame) -> DataFrame:
 
 def keep_one(docs: DataFrame) -> DataFrame:
     """One document of each group of similar ones, with its own columns:
-    the one with the smallest doc_id. Rows without a doc_id go."""
+    the one with the smallest doc_id. Rows without a doc_id stay."""
     others = saved(group_similar(docs).where("doc_id != component_id").select("doc_id").distinct())
-    return one_of_each_id(without_ids(docs.where("doc_id is not null"), others)).select(docs.columns)
+    return one_of_each_id(without_ids(docs, others)).select(docs.columns)

@@ -31,7 +31,9 @@ from blotter.llm.saving import saved
 #: Labelled rows that the model uses at most.
 EXAMPLES = 20_000
 NEIGHBOURS, BATCH = 25, 128
-PRIOR_WEIGHT = 3.0
+#: Weight of the share of toxic examples in a vote. Five-fold cross-validation on
+#: teaching rows chose it, as it did the use of stems.
+PRIOR_WEIGHT = 1.0
 STEM = 4
 #: Share of examples from which a word counts as common; only speed depends on it.
 COMMON = 0.02

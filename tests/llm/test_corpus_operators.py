@@ -216,6 +216,13 @@ def test_leaks_and_licenses(spark, docs):
     assert decontamination.remove_leaks(docs, items).columns == docs.columns
 
 
+def test_filters_let_rows_without_an_id_through(spark):
+    text = " ".join(f"w{i}" for i in range(40))  # made up for the test
+    rows = [(None, text), (None, text), (1, text), (2, text), (2, text), (3, None)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(str(r.doc_id) for r in ngram_join.keep_one(frame).collect()) == ["1", "3", "None", "None"]
+
+
 def test_toxicity_finds_held_out_documents(spark):
     rng = random.Random(3)  # texts and the marker word are made up for the test
     rows = [(i, " ".join([rng.choice("abcdefgh") * 3 for _ in range(30)] + ["grumbleword"] * (i % 5 == 0)), int(i % 5 == 0)) for i in range(900)]
