@@ -52,10 +52,8 @@ class Vocabulary:
     """The words and stems of the examples, with a weight for each. A stem is
     the first STEM letters of a word."""
 
-    def __init__(self, words: pa.Array, stems: pa.Array, telling: np.ndarray):
-        """``telling``: of the words, then of the stems."""
-        self.words, self.stems, self.telling = words, stems, telling
-        self.size, self.weight = len(telling), telling
+    def __init__(self, words: pa.Array, stems: pa.Array):
+        self.words, self.stems, self.size = words, stems, len(words) + len(stems)
 
     def count(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each text in turn the places of its words and stems, ascending,
@@ -72,16 +70,13 @@ class Vocabulary:
         ends = np.searchsorted(both, np.arange(1, len(texts) + 1) * self.size)
         return both % max(1, self.size), times, ends
 
-    def weigh(self, documents: int, frequency: np.ndarray) -> None:
-        """Sets the weights; ``frequency``: documents that have each term."""
-        self.weight = self.telling * np.log(1 + documents / np.maximum(frequency, 1))
 
-    def vectors(self, texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
-        """Places and weights of each text's terms, of length one together."""
-        at, times, ends = self.count(texts)
-        weights = (1 + np.log(times)) * self.weight[at]
-        rows = zip(np.split(at.astype(np.int32), ends[:-1]), np.split(weights, ends[:-1]), strict=True)
-        return [(places, (w / (np.linalg.norm(w) or 1)).astype(np.float32)) for places, w in rows]
+def unit_vectors(at: np.ndarray, times: np.ndarray, ends: np.ndarray, weight: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Places and weights of each text's terms, of length one together, from
+    what ``Vocabulary.count`` returns and the weight of each term."""
+    weights = (1 + np.log(times)) * weight[at]
+    rows = zip(np.split(at.astype(np.int32), ends[:-1]), np.split(weights, ends[:-1]), strict=True)
+    return [(places, (w / (np.linalg.norm(w) or 1)).astype(np.float32)) for places, w in rows]
 
 
 def _texts(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
@@ -154,20 +149,26 @@ class Index:
 
 
 class Examples:
-    """The examples' vectors as they are sent to the executors. Each Python
-    worker makes the index of them once."""
+    """The examples' terms, packed to be sent to the executors, and the weight
+    of each term. Every Python worker makes the index of them once."""
 
-    def __init__(self, vocabulary: Vocabulary, rows: pa.Table):
-        self.vocabulary, self.rows = vocabulary, rows
+    def __init__(self, rows: pa.Table, weight: np.ndarray):
+        self.ids, self.toxic, self.weight = rows["doc_id"].to_numpy(), rows["toxic"].to_numpy().astype(float), weight
+        joined = lambda name, kind: np.frombuffer(b"".join(v.as_py() for v in rows[name]), kind)
+        at, times = joined("at", np.int32), joined("times", np.int32)
+        self.ends = np.cumsum(np.array([len(v.as_buffer()) // 4 for v in rows["at"]], np.int64))
+        # Places ascend within a text, so their steps pack well.
+        self.packed = [pa.compress(np.diff(at, prepend=np.int32(0)), "zstd", asbytes=True), pa.compress(times, "zstd", asbytes=True)]
 
     @cached_property
     def index(self) -> Index:
-        read = lambda name, kind: [np.frombuffer(v.as_buffer(), kind) for v in self.rows[name]]
-        vectors = list(zip(read("at", np.int32), read("weights", np.float32), strict=True))
-        return Index(self.rows["doc_id"].to_numpy(), self.rows["toxic"].to_numpy().astype(float), vectors, self.vocabulary.size)
+        size = 4 * int(self.ends[-1]) if len(self.ends) else 0
+        steps, times = (np.frombuffer(pa.decompress(p, size, "zstd", asbytes=True), np.int32) for p in self.packed)
+        vectors = unit_vectors(np.cumsum(steps, dtype=np.int32), times, self.ends, self.weight) if len(self.ends) else []
+        return Index(self.ids, self.toxic, vectors, len(self.weight))
 
 
-def _vocabulary(known: DataFrame) -> Vocabulary:
+def _vocabulary(known: DataFrame) -> tuple[Vocabulary, np.ndarray]:
     """The examples' words and stems, and how telling each one is."""
     words = F.array_distinct(F.array_remove(F.split("text", " "), ""))
     terms = known.select("toxic", words.alias("word")).select(
@@ -182,7 +183,7 @@ def _vocabulary(known: DataFrame) -> Vocabulary:
     telling = 1 + np.abs(k - n * p) / np.sqrt(n * p * (1 - p) + 1)
     names = pa.concat_arrays([pa.array([], pa.large_string()), *counts["term"].cast(pa.large_string()).chunks])
     n_words = len(names) - (pc.sum(counts["stem"]).as_py() or 0)
-    return Vocabulary(names.slice(0, n_words), names.slice(n_words), telling)
+    return Vocabulary(names.slice(0, n_words), names.slice(n_words)), telling
 
 
 def score_documents(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> DataFrame:
@@ -198,7 +199,7 @@ def score_documents(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES
     chosen = saved(chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(examples))
     rows = docs.select(F.col("doc_id").cast("long"), letters(F.col("text")).alias("text"))
     known = saved(rows.join(F.broadcast(chosen), "doc_id"))
-    vocabulary = _vocabulary(known)
+    vocabulary, telling = _vocabulary(known)
     shared = context.broadcast(vocabulary)
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -213,23 +214,24 @@ def score_documents(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES
     counted = rows.select("text").mapInArrow(frequencies, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).toArrow()
     frequency = np.zeros(vocabulary.size + 1)
     frequency[counted["at"].to_numpy()] = counted["n"].to_numpy()
-    vocabulary.weigh(frequency[-1], frequency[:-1])
-    shared = context.broadcast(vocabulary)
+    weight = (telling * np.log(1 + frequency[-1] / np.maximum(frequency[:-1], 1))).astype(np.float32)
 
-    def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in _texts(batches, COUNTED):
-            found = shared.value.vectors(texts)
-            columns = {name: [v[i].tobytes() for v in found] for i, name in enumerate(("at", "weights"))}
-            yield pa.RecordBatch.from_pydict({"doc_id": part["doc_id"], "toxic": part["toxic"].cast(pa.int32())} | columns)
+            at, times, ends = shared.value.count(texts)
+            split = lambda values: [v.astype(np.int32).tobytes() for v in np.split(values, ends[:-1])]
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": part["doc_id"], "toxic": part["toxic"].cast(pa.int32()), "at": split(at), "times": split(times),
+            })
 
-    taught = known.mapInArrow(vectors, "doc_id long, toxic int, at binary, weights binary").toArrow()
-    model = context.broadcast(Examples(vocabulary, taught.sort_by([("doc_id", "ascending")])))
+    taught = known.mapInArrow(terms, "doc_id long, toxic int, at binary, times binary").toArrow()
+    model = context.broadcast(Examples(taught.sort_by([("doc_id", "ascending")]), weight))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, index = model.value.vocabulary, model.value.index
+        vocabulary, weight, index = shared.value, model.value.weight, model.value.index
         n_words = len(vocabulary.words)
         for part, texts in _texts(batches, COUNTED):
-            asked = vocabulary.vectors(texts)
+            asked = unit_vectors(*vocabulary.count(texts), weight)
             found = [row for i in range(0, len(asked), BATCH) for row in index.scores(asked[i : i + BATCH])]
             best = []
             for at, weights in asked:
