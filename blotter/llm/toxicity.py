@@ -36,7 +36,7 @@ NEIGHBOURS, BATCH = 25, 128
 PRIOR_WEIGHT = 1.0
 STEM = 4
 #: Share of examples from which a word counts as common; only speed depends on it.
-COMMON = 0.02
+COMMON = 0.1
 #: Documents whose words are looked up together.
 COUNTED = 2000
 #: Words of a document that are reported.
