@@ -2,8 +2,7 @@
 group of copies stays, repeated passages and benchmark items are taken out,
 and the rest is packed into training sequences.
 
-Each stage reads what the one before has written, so a stage that fails can be
-run again by itself.
+Each stage reads what the one before has written.
 """
 
 from __future__ import annotations
