@@ -1,8 +1,10 @@
-"""Selects documents by lists of ids without moving their texts, where the
-list is short enough to be sent to every executor."""
+"""Joins that don't move the larger side where the other one is small enough to
+be sent to every executor."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,10 @@ from blotter.llm.saving import saved
 #: A list of up to this many ids (about 100 MB in memory) is sent to every
 #: executor. A longer one meets the documents in a shuffle.
 BROADCAST_IDS = 2_000_000
+#: The same for other tables, by the length of their rows as JSON.
+BROADCAST_BYTES = 50_000_000
+#: Parts into which the rows of each key are split to meet a larger table.
+SALTS = 32
 
 
 def _matched(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
@@ -34,3 +40,16 @@ def one_of_each_id(docs: DataFrame) -> DataFrame:
     if repeated.isEmpty():
         return docs
     return without_ids(docs, repeated).unionByName(with_ids(docs, repeated).dropDuplicates(["doc_id"]))
+
+
+def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows with the columns of ``table`` (saved before), which has at most
+    one row for each key; null where it has none. One key may have any share of
+    the rows."""
+    keys = list(keys)
+    size = table.agg(F.sum(F.length(F.to_json(F.struct("*"))))).first()[0] or 0
+    if size <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(table), keys, "left")
+    salt = F.pmod(F.xxhash64(*rows.columns), F.lit(SALTS)).cast("int")
+    copies = table.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return rows.withColumn("salt", salt).join(copies, [*keys, "salt"], "left").drop("salt")

@@ -5,19 +5,21 @@ and all subdomains where the path starts with the rule's path, and the longest
 fitting rule wins. The other pages are judged by path templates:
 
 1. Each path becomes a template of its host; segments with digits become ``*``.
-2. A segment that takes more than ``max_branches`` values under one parent of
-   a host is variable, so it becomes ``*`` as well.
-3. Sibling branches whose blocked share doesn't differ significantly from that
-   of all siblings together are merged into one wildcard branch.
-4. A template is blocked if its smoothed share of blocked pages, among the
+2. A name becomes ``*`` too if fewer than one in ``max_branches`` pages of the
+   host have it at that level, so each level has few branches.
+3. The templates of a host form a tree. A branch at any level whose blocked
+   share differs significantly from its siblings' stands on its own; all others
+   are merged with what is left of the branch above.
+4. A merged branch is blocked if its smoothed share of blocked pages, among the
    labelled ones, reaches ``min_blocked``.
 
 A page's label is the verdict of its rule, or else what is known of its text
 (see ``with_text_labels``), so hosts that no rule names are judged as well.
 
 Addresses without ``://`` (null included) have an empty host and path, fit no
-rule and are allowed, as are pages whose template has no labelled page.
-Repeated rows are judged alike.
+rule and are allowed, whatever their text. Pages whose branch has no labelled
+page are allowed as well. Paths may have any number of segments. Repeated rows
+are judged alike. Other columns are ignored.
 """
 
 from __future__ import annotations
@@ -29,6 +31,8 @@ from pyspark.sql import functions as F
 
 from blotter.llm.quality_rules import base_failed, measures
 from blotter.llm.saving import saved
+from blotter.llm.selection import look_up
+from blotter.llm.words import let
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -77,25 +81,64 @@ def with_text_labels(pages: DataFrame, max_symbols: float = 0.1) -> DataFrame:
     return measured.select("page_id", "url", F.when(F.col("html").isNotNull(), bad).alias("bad"))
 
 
-#: Levels of a path after which the templates so far are written, as each adds a join.
-SAVE_LEVELS = 8
-
-
-def _templates(pages: DataFrame, max_branches: int) -> DataFrame:
-    """Adds ``template``: the whole path, variable segments as ``*``.
-    ``pages`` has one row for each host and path pattern."""
-    pages = pages.withColumn("template", F.lit(""))
-    depth = pages.agg(F.max(F.size("segments"))).first()[0] or 1
-    for level in range(1, depth):
-        segment = F.get("segments", F.lit(level))
-        branches = pages.groupBy("host", "template").agg(F.count_distinct(segment).alias("branches"))
-        part = F.when(F.col("branches") > max_branches, F.when(segment.isNotNull(), F.lit("*"))).otherwise(segment)
-        pages = pages.join(branches, ["host", "template"]).withColumn(
-            "template", F.concat("template", F.coalesce(F.concat(F.lit("/"), part), F.lit("")))
-        ).drop("branches")
-        if level % SAVE_LEVELS == 0:
-            pages = saved(pages)
-    return pages
+def _common_names(patterns: DataFrame, max_branches: int) -> DataFrame:
+    """For each host the names that its templates keep, a list for each level.
+    At most ``max_branches`` names of a level can reach their share of its pages."""
+    level = ["host", "level"]
+    counted = saved(
+        patterns.select("host", "pages", F.posexplode(F.split("pattern", "/")).alias("level", "name"))
+        .groupBy(*level, "name").agg(F.sum("pages").alias("n"))
+    )
+    totals = saved(counted.groupBy(level).agg(F.sum("n").alias("total")))
+    common = (F.col("name") != "*") & (F.col("n") * max_branches >= F.col("total"))
+    kept = look_up(counted, totals, level).groupBy(level).agg(F.collect_list(F.when(common, F.col("name"))).alias("names"))
+    by_level = F.array_sort(F.collect_list(F.struct("level", "names")))
+    return saved(kept.groupBy("host").agg(F.transform(by_level, lambda x: x["names"]).alias("names")))
+
+
+def _judged_templates(templates: DataFrame, prior: float, prior_pages: float) -> DataFrame:
+    """host, template and blocked_share. ``templates`` has host, template and
+    the numbers of labelled and blocked pages."""
+    # A node is the start of a template: the host itself at level 0.
+    parts = F.split("template", "/")
+    chain = let(parts, lambda p: F.transform(
+        F.sequence(F.lit(1), F.size(p)), lambda n: F.xxhash64(F.concat_ws("/", F.slice(p, 1, n)))
+    ))
+    chained = templates.select("*", chain.alias("chain"))
+    counts = ["labelled", "blocked"]
+    place = ["host", "level", "node"]
+    nodes = saved(
+        chained.select("host", *counts, "chain", F.posexplode("chain").alias("level", "node"))
+        .groupBy(*place).agg(
+            F.first(F.get("chain", F.col("level") - 1)).alias("parent"), F.count("*").alias("templates"),
+            *[F.sum(c).alias(c) for c in counts],
+        )
+    )
+    above = nodes.select(
+        "host", (F.col("level") + 1).alias("level"), F.col("node").alias("parent"),
+        F.col("templates").alias("all_templates"), F.col("labelled").alias("all_labelled"), F.col("blocked").alias("all_blocked"),
+    )
+    others = (F.col("all_blocked") - F.col("blocked") + prior_pages * prior) / (
+        F.col("all_labelled") - F.col("labelled") + prior_pages
+    )
+    # Two standard errors from its siblings, a branch stands on its own. An only
+    # child is the same branch as its parent.
+    gap = F.abs(F.col("blocked") - F.col("labelled") * F.col("others"))
+    apart = (F.col("templates") < F.col("all_templates")) & (gap > 2 * F.sqrt(F.col("labelled") * F.col("others") * (1 - F.col("others"))))
+    own = saved(
+        nodes.join(above, ["host", "level", "parent"]).withColumn("others", others).where(apart)
+        .select(*place, F.lit(True).alias("own"))
+    )
+    # Each template belongs to its deepest branch of this kind, or to the host.
+    branch = F.max(F.when(F.col("own"), F.struct("level", "node")))
+    placed = saved(
+        look_up(chained.select("host", "template", *counts, F.posexplode("chain").alias("level", "node")), own, place)
+        .groupBy("host", "template", *counts).agg(branch.alias("branch"))
+        .select("host", "template", *counts, F.coalesce("branch.level", F.lit(0)).alias("level"), F.coalesce("branch.node", F.lit(0)).alias("node"))
+    )
+    share = (F.sum("blocked") + prior_pages * prior) / (F.sum("labelled") + prior_pages)
+    pools = saved(placed.groupBy(place).agg(share.alias("blocked_share")))
+    return saved(look_up(placed, pools, place).select("host", "template", "blocked_share"))
 
 
 def judge_pages(
@@ -113,40 +156,26 @@ def judge_pages(
     parts = parts.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
     listed = F.coalesce(*[F.when(F.col("rule") == r, F.lit(v)) for r, v in rules.items()], F.lit(None).cast("string"))
     # Digits mark a variable segment at once, so few patterns are left to count.
-    parts = parts.withColumn("listed", listed).withColumn(
-        "pattern", F.regexp_replace("path", r"[^/]*\d[^/]*", "*")
-    )
-    label = F.coalesce(F.col("listed") == BLOCK, F.col("bad"))
-    patterns = saved(parts.groupBy("host", "pattern").agg(
-        F.count(label).alias("labelled"), F.count_if(label).alias("blocked")
-    ).withColumn("segments", F.split("pattern", "/")))
-    shaped = _templates(patterns, max_branches).withColumn(
-        "parent", F.regexp_replace("template", "/[^/]*$", "")
-    )
-    nodes = shaped.groupBy("host", "parent", "template").agg(
-        F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked")
-    )
-    siblings = nodes.groupBy("host", "parent").agg(
-        F.sum("labelled").alias("all_labelled"), F.sum("blocked").alias("all_blocked")
-    )
-    overall = nodes.agg((F.sum("blocked") / F.greatest(F.sum("labelled"), F.lit(1))).alias("prior"))
-    # Two standard errors apart, a branch stands on its own.
-    share = (F.col("all_blocked") + 1) / (F.col("all_labelled") + 2)
-    gap = F.abs(F.col("blocked") - F.col("labelled") * share)
-    own = gap > 2 * F.sqrt(F.col("labelled") * share * (1 - share))
-    pure = lambda blocked, n: (blocked + prior_pages * F.col("prior")) / (n + prior_pages)
-    judged = nodes.join(siblings, ["host", "parent"]).join(F.broadcast(overall)).select(
-        "host", "template",
-        F.when(own, pure(F.col("blocked"), F.col("labelled")))
-        .when(F.col("all_labelled") > 0, pure(F.col("all_blocked"), F.col("all_labelled")))
-        .alias("blocked_share"),
-        F.when(own, F.col("template")).otherwise(F.concat("parent", F.lit("/*"))).alias("branch"),
-    )
-    verdicts = shaped.select("host", "pattern", "template").join(judged, ["host", "template"]).select(
-        "host", "pattern", F.col("branch").alias("template"), "blocked_share"
+    pattern = F.when(F.col("host") != "", F.regexp_replace("path", r"[^/]*\d[^/]*", "*"))
+    parts = saved(parts.select("page_id", "host", "path", "rule", listed.alias("listed"), "bad", pattern.alias("pattern")))
+    patterns = parts.where("pattern is not null").groupBy("host", "pattern").agg(F.count("*").alias("pages"))
+    template = F.transform(
+        F.split("pattern", "/"),
+        lambda name, level: F.when(F.array_contains(F.get("names", level), name), name).otherwise(F.lit("*")),
     )
+    shaped = saved(look_up(parts, _common_names(patterns, max_branches), ["host"]).select(
+        "page_id", "host", "path", "rule", "listed", F.array_join(template, "/").alias("template"),
+        F.coalesce(F.col("listed") == BLOCK, F.col("bad")).alias("label"),
+    ))
+    templates = saved(shaped.where("template is not null").groupBy("host", "template").agg(
+        F.count("label").alias("labelled"), F.count_if("label").alias("blocked")
+    ))
+    labelled, blocked = templates.agg(F.sum("labelled"), F.sum("blocked")).first()
+    # At most one half, so that nothing is blocked without labelled pages.
+    prior = min(0.5, (blocked or 0) / max(1, labelled or 0))
+    judged = _judged_templates(templates, prior, prior_pages)
     method = F.when(F.col("blocked_share") >= min_blocked, F.lit(BLOCK)).otherwise(F.lit(ALLOW))
-    return parts.join(verdicts, ["host", "pattern"], "left").select(
+    return look_up(shaped, judged, ["host", "template"]).select(
         "page_id", "host", "path", "rule", F.coalesce("listed", method).alias("verdict"),
         "template", "blocked_share",
     )

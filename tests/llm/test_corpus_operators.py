@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from blotter.llm import (
-    decontamination, license_scan, ngram_join, packing, quality_rules, repeat_removal, saving, token_files, tool_chat,
+    decontamination, license_scan, ngram_join, packing, quality_rules, repeat_removal, saving, selection, token_files, tool_chat,
     toxicity, url_filter,
 )
 
@@ -204,6 +204,49 @@ def test_templates_judge_unlisted_hosts_by_their_pages(spark):
     assert found == {i: (None, "allow" if i % 2 else "block") for i, _, _ in rows}
 
 
+def _judged(spark, rows, rules=None):
+    pages = spark.createDataFrame(rows, "page_id long, url string, bad boolean, host string, template string")
+    return {r.page_id: r for r in url_filter.judge_pages(pages, rules or {"com/": "allow"}).collect()}
+
+
+@pytest.mark.parametrize("broadcast", [50_000_000, -1])
+def test_url_branches_are_judged_at_every_level(spark, monkeypatch, broadcast):
+    monkeypatch.setattr(selection, "BROADCAST_BYTES", broadcast)
+    # Made-up pages: (branch, labelled good, labelled bad, blocked in the end).
+    branches = [
+        ("/good/a/x/", 40, 0, False), ("/good/b/x/", 30, 0, False), ("/good/new/x/", 0, 0, False),
+        ("/mixed/bad/x/", 0, 40, True), ("/mixed/fine/x/", 40, 0, False), ("/mixed/new/x/", 0, 0, False),
+        ("/junk/a/", 0, 20, True), ("/junk/b/", 0, 20, True), ("/junk/c/", 0, 20, True), ("/junk/new/", 0, 0, True),
+    ]
+    rows, expected = [], {}
+    for path, good, bad, blocked in branches:
+        for label in [False] * good + [True] * bad + [None] * 10:
+            expected[len(rows)] = "block" if blocked else "allow"
+            rows.append((len(rows), f"http://h.org{path}{len(rows)}", label, "x", "y"))
+    found = _judged(spark, rows)
+    assert {i: r.verdict for i, r in found.items()} == expected
+
+
+def test_url_pages_without_evidence_are_allowed(spark):
+    # Made-up pages: bad texts without an address, and a bad branch beside an unlabelled one.
+    rows = [(i, None if i % 2 else "no address", True, None, None) for i in range(40)]
+    rows += [(100 + i, f"http://a.org/bad/{i}", True, None, None) for i in range(40)]
+    rows += [(200 + i, f"http://a.org/new/{i}", None, None, None) for i in range(10)]
+    found = _judged(spark, rows)
+    assert {i: r.verdict for i, r in found.items()} == {i: "block" if 100 <= i < 200 else "allow" for i, *_ in rows}
+    assert _judged(spark, []) == {}
+
+
+def test_url_paths_of_any_depth_and_many_names(spark):
+    deep = "/".join(f"{chr(97 + k % 26)}" for k in range(1000))
+    name = lambda i: "".join(chr(97 + i // 26**k % 26) for k in range(3))
+    rows = [(0, f"http://trap.org/{deep}", None, None, None), (1, f"http://trap.org/{deep}/b", True, None, None)]
+    rows += [(10 + i, f"http://n.org/user/{name(i)}/photos", True, None, None) for i in range(60)]
+    found = _judged(spark, rows)
+    assert found[0].template == f"/{deep}" and found[0].verdict == "allow"
+    assert {(found[10 + i].template, found[10 + i].verdict) for i in range(60)} == {("/user/*/photos", "block")}
+
+
 def test_leaks_and_licenses(spark, docs):
     item = " ".join(f"word{i}" for i in range(30))
     rows = [(1, f"Before it, {item}. After."), (2, item.upper()), (3, " ".join(item.split()[:15])), (4, None),
