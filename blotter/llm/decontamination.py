@@ -22,9 +22,15 @@ from blotter.llm.saving import saved
 from blotter.llm.selection import without_ids
 from blotter.llm.words import let, shingles
 
-BITS, BLOCKS, RADIUS = 64, 8, 23
+#: Of windows that are 0.8 similar to an item, the least that counts, 97 % and more
+#: are within this radius; closer ones nearly always are. An unrelated item of the
+#: same length meets a window in 4 % of cases in the index, and hardly ever
+#: within the radius.
+BITS, BLOCKS, RADIUS = 64, 4, 15
 #: Two fingerprints within RADIUS differ by at most this many bits in some block.
+#: Windows are looked up with up to LOOKED changed bits, items indexed with the rest.
 NEAR = RADIUS // BLOCKS
+LOOKED = NEAR // 2
 #: An index of up to this many rows (about 50 MB) is sent to every executor.
 BROADCAST_ROWS = 1_000_000
 
@@ -46,23 +52,22 @@ def fingerprint(hashes: Column) -> Column:
     )
 
 
-def _blocks(hashes: Column) -> Column:
-    """The fingerprint, once for each of its blocks, with the block's value."""
+def _entries(rows: DataFrame, hashes: str, changes: int) -> DataFrame:
+    """Adds the fingerprint of a column as ``bits``, once for each ``block`` and
+    each ``value`` that up to ``changes`` other bits give the block."""
     width = BITS // BLOCKS
-    return let(fingerprint(hashes), lambda bits: F.array(*[
+    masks = [sum(1 << b for b in c) for n in range(changes + 1) for c in combinations(range(width), n)]
+    blocks = let(fingerprint(F.col(hashes)), lambda bits: F.array(*[
         F.struct(
             bits.alias("bits"), F.lit(k).alias("block"),
             F.shiftright(bits, k * width).bitwiseAND(2**width - 1).alias("value"),
         )
         for k in range(BLOCKS)
     ]))
-
-
-def _variants() -> Column:
-    """Every change of up to NEAR bits within a block."""
-    width = BITS // BLOCKS
-    masks = [sum(1 << b for b in c) for n in range(NEAR + 1) for c in combinations(range(width), n)]
-    return F.array(*[F.lit(m).cast("bigint") for m in masks])
+    changed = rows.select("*", F.inline_outer(blocks)).select(
+        "*", F.explode_outer(F.array(*[F.lit(m).cast("bigint") for m in masks])).alias("mask")
+    )
+    return changed.withColumn("value", F.col("value").bitwiseXOR(F.col("mask"))).drop("mask")
 
 
 def similarity(a: Column, b: Column) -> Column:
@@ -81,12 +86,9 @@ def _checked(index: DataFrame) -> DataFrame:
     return F.broadcast(index) if few else index
 
 
-def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """doc_id, item_id, similarity and first_word (position of the window,
-    from 0) for each item that a document holds; the best window of each pair.
-
-    ``docs`` has doc_id and text, ``items`` item_id and text.
-    """
+def candidates(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """doc_id, first_word, window, item_id and item (both as hashed runs) of the
+    windows whose fingerprints are within RADIUS of an item's."""
     # Generators are the outer kind: for others Spark adds a filter that computes
     # the exploded array a second time. The joins drop the null rows.
     known = items.select("item_id", let(plain_words(F.col("text")), shingles).alias("runs")).where(
@@ -102,19 +104,25 @@ def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.8) -> Dat
     windows = (
         found.select("doc_id", start.alias("first_word"), "length", F.slice("runs", start + 1, F.col("length")).alias("window"))
         .dropDuplicates(["doc_id", "first_word", "length", "window"])
-        .select("*", F.inline_outer(_blocks(F.col("window"))))
     )
-    index = (
-        known.select("item_id", F.col("runs").alias("item"), F.size("runs").alias("length"), F.inline_outer(_blocks(F.col("runs"))))
-        .select("*", F.explode_outer(_variants()).alias("mask"))
-        .withColumns({"value": F.col("value").bitwiseXOR(F.col("mask")), "item_bits": F.col("bits")})
-        .drop("mask", "bits")
-    )
-    near = windows.join(index, ["length", "block", "value"]).where(
-        F.bit_count(F.col("bits").bitwiseXOR(F.col("item_bits"))) <= RADIUS
+    sized = known.select("item_id", F.col("runs").alias("item"), F.size("runs").alias("length"))
+    index = _entries(sized, "item", NEAR - LOOKED).withColumnRenamed("bits", "item_bits")
+    return (
+        _entries(windows, "window", LOOKED).join(index, ["length", "block", "value"])
+        .where(F.bit_count(F.col("bits").bitwiseXOR(F.col("item_bits"))) <= RADIUS)
+        .dropDuplicates(["doc_id", "first_word", "length", "window", "item_id", "item"])
+        .select("doc_id", "first_word", "window", "item_id", "item")
     )
-    pairs = near.dropDuplicates(["doc_id", "first_word", "length", "item_id"])
-    scored = pairs.withColumn("similarity", similarity(F.col("window"), F.col("item")))
+
+
+def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """doc_id, item_id, similarity and first_word (position of the window,
+    from 0) for each item that a document holds; the best window of each pair,
+    the first of equally good ones.
+
+    ``docs`` has doc_id and text, ``items`` item_id and text.
+    """
+    scored = candidates(docs, items).withColumn("similarity", similarity(F.col("window"), F.col("item")))
     best = F.max(F.struct("similarity", (-F.col("first_word")).alias("first")))
     return (
         scored.where(F.col("similarity") >= threshold)

@@ -247,6 +247,35 @@ def test_url_paths_of_any_depth_and_many_names(spark):
     assert {(found[10 + i].template, found[10 + i].verdict) for i in range(60)} == {("/user/*/photos", "block")}
 
 
+def test_leaks_equal_a_comparison_of_all_windows(spark):
+    rng = random.Random(11)  # made-up words
+    text = lambda n: ["".join(rng.choice("abcdefghij") for _ in range(4)) for _ in range(n)]
+    items = [text(30 + i % 3) for i in range(60)]
+    docs = []
+    for i, item in enumerate(items * 3):
+        cut = i % 5  # words lost at the end of the copy
+        docs.append(text(i % 7) + item[: len(item) - cut] + text(20))
+    docs += [text(60) for _ in range(20)] + [items[0] + text(3) + items[0], items[1][:6] + text(40)]
+    runs = lambda words: [tuple(words[i : i + 5]) for i in range(len(words) - 4)]
+    expected, compared = {}, 0
+    for d, doc in enumerate(map(runs, docs)):
+        for k, item in enumerate(map(runs, items)):
+            for at in range(len(doc)):
+                window = doc[at : at + len(item)]
+                common = sum(min(window.count(x), item.count(x)) for x in set(window) & set(item))
+                near = common / (len(window) + len(item) - common)
+                compared += 1
+                if near >= 0.8:
+                    expected.setdefault((d, k), {})[at] = near
+    frame = lambda name, texts: spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], f"{name} long, text string")
+    left, right = frame("doc_id", docs), frame("item_id", items)
+    found = decontamination.find_leaks(left, right).collect()
+    assert all(expected[r.doc_id, r.item_id][r.first_word] == r.similarity for r in found)
+    assert len(found) >= 0.95 * len(expected) > 100
+    assert decontamination.candidates(left, right).count() < 2 * len(docs) < compared / 1000
+    assert decontamination.find_leaks(left.limit(0), right).count() == decontamination.find_leaks(left, right.limit(0)).count() == 0
+
+
 def test_leaks_and_licenses(spark, docs):
     item = " ".join(f"word{i}" for i in range(30))
     rows = [(1, f"Before it, {item}. After."), (2, item.upper()), (3, " ".join(item.split()[:15])), (4, None),
