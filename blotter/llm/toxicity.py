@@ -6,8 +6,10 @@ standard errors, its share of toxic examples is from that of all examples. The
 document frequencies count the whole corpus. The nearest examples vote with
 their similarity, smoothed towards the share of toxic examples.
 
-Words that many examples share are compared as one dense matrix, the others
-through lists of the examples that have them; together that is every word.
+The index holds blocks of similar examples and the largest weight of each word
+in each block. Blocks that can't hold a nearer example are skipped. In the
+others, words that many examples share are compared as one dense matrix, the
+rest through lists of the examples that have them; together that is every word.
 
 Words are runs of letters, without case. A document without any word of the
 examples (null and empty texts too) has no neighbours and gets the share of
@@ -35,8 +37,11 @@ NEIGHBOURS, BATCH = 25, 128
 #: teaching rows chose it, as it did the use of stems.
 PRIOR_WEIGHT = 1.0
 STEM = 4
-#: Share of examples from which a word counts as common; only speed depends on it.
-COMMON = 0.1
+#: Blocks of examples, and the share of a block from which a word counts as common
+#: in it; only speed depends on them.
+BLOCKS, COMMON = 8, 0.1
+#: More than rounding can change a similarity.
+ROUNDING = 1e-4
 #: Documents whose words are looked up together.
 COUNTED = 2000
 #: Words of a document that are reported.
@@ -87,63 +92,118 @@ def _texts(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[tuple[pa.Re
             yield part, part["text"].cast(pa.large_string())
 
 
+class Block:
+    """Similar examples, by the weights of their terms."""
+
+    def __init__(self, at: np.ndarray, row: np.ndarray, weights: np.ndarray, rows: int, size: int):
+        """An entry for each term of each example, ascending by ``at``, its term."""
+        n = np.bincount(at, minlength=size)
+        filled = np.flatnonzero(n)
+        self.maxima = np.zeros(size, np.float32)
+        self.maxima[filled] = np.maximum.reduceat(weights, (np.cumsum(n) - n)[filled]) if len(at) else 0
+        common = n > COMMON * rows
+        dense = common[at]
+        self.common = np.append(np.flatnonzero(common), size)  # the last one is no term
+        self.dense = np.zeros((len(self.common) - 1, rows), np.float32)
+        self.dense[np.searchsorted(self.common, at[dense]), row[dense]] = weights[dense]
+        self.row, self.weights = row[~dense].astype(np.int32), weights[~dense]
+        self.start = np.append(0, np.cumsum(np.where(common, 0, n))).astype(np.int32)
+
+    def similarities(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """Cosine of each vector with each example."""
+        asked = np.zeros((len(vectors), len(self.dense)), np.float32)
+        for own, (at, weights) in zip(asked, vectors, strict=True):
+            column = np.searchsorted(self.common, at)
+            dense = self.common[column] == at
+            own[column[dense]] = weights[dense]
+        found = asked @ self.dense
+        for own, (at, weights) in zip(found, vectors, strict=True):
+            start = self.start[at]
+            length = self.start[at + 1] - start
+            ends = np.cumsum(length, dtype=np.int32)
+            places = np.arange(ends[-1] if len(ends) else 0, dtype=np.int32) + np.repeat(start - ends + length, length)
+            own += np.bincount(self.row.take(places), self.weights.take(places) * np.repeat(weights, length), len(own))
+        return found
+
+
+def _grouped(at: np.ndarray, row: np.ndarray, weights: np.ndarray, rows: int, size: int) -> np.ndarray:
+    """A number below BLOCKS for each example, alike for similar ones. It is
+    found by k-means over the common terms; only speed depends on it."""
+    common = np.bincount(at, minlength=size) > COMMON * rows
+    dense = common[at]
+    points = np.zeros((rows, int(common.sum())), np.float32)
+    points[row[dense], (np.cumsum(common) - 1)[at[dense]]] = weights[dense]
+    points /= np.maximum(np.linalg.norm(points, axis=1, keepdims=True), 1e-9)
+    # Each new centre is the example farthest from the others; empty ones don't count.
+    centres, nearest = points[:1], np.where(points.any(axis=1), -1, 2).astype(np.float32)
+    while 0 < len(centres) < min(BLOCKS, rows):
+        nearest = np.maximum(nearest, points @ centres[-1])
+        centres = np.vstack([centres, points[nearest.argmin()]])
+    group = np.zeros(rows, np.int64)
+    for _ in range(5 if rows else 0):
+        group = (points @ centres.T).argmax(axis=1)
+        centres = np.vstack([points[group == g].sum(axis=0) for g in range(len(centres))])
+        centres /= np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-9)
+    return group
+
+
 class Index:
-    """Examples by the weights of their terms."""
+    """Blocks of similar examples, with the largest weight of each term in each
+    block. A block whose largest weights can't add up to the similarity of the
+    neighbours found so far is skipped, so the nearest examples are exact."""
 
     def __init__(self, ids: np.ndarray, toxic: np.ndarray, vectors: list[tuple[np.ndarray, np.ndarray]], size: int):
         """``vectors``: places and weights of each example, out of ``size`` terms."""
         filled = np.array([len(at) > 0 for at, _ in vectors], bool)
         self.base = float(toxic.mean()) if len(toxic) else 0.0
         self.without = float((toxic[~filled].sum() + self.base) / ((~filled).sum() + 1)) if len(toxic) else 0.0
-        self.ids, self.toxic = ids[filled], toxic[filled]
         vectors = [v for v in vectors if len(v[0])]
         row = np.repeat(np.arange(len(vectors), dtype=np.int32), [len(at) for at, _ in vectors])
         at = np.concatenate([np.empty(0, np.int32), *(a for a, _ in vectors)]).astype(np.int32)
         weights = np.concatenate([np.empty(0, np.float32), *(w for _, w in vectors)])
+        group = _grouped(at, row, weights, len(vectors), size)
         order = np.argsort(at, kind="stable")
-        self.row, self.weights = row[order], weights[order]
-        n = np.bincount(at, minlength=size)
-        self.start = np.cumsum(n) - n
-        common = n > COMMON * len(vectors)
-        self.common, self.ends = np.flatnonzero(common), self.start[common] + n[common]
-        self.column = np.where(common, np.cumsum(common) - 1, -1)
-        self.length = np.where(common, 0, n)
-
-    @cached_property
-    def dense(self) -> np.ndarray:
-        """Weights of the common terms, a row for each. Made where it is used,
-        as it is larger than all the rest."""
-        found = np.zeros((len(self.common), len(self.ids)), np.float32)
-        for own, start, end in zip(found, self.start[self.common], self.ends, strict=True):
-            own[self.row[start:end]] = self.weights[start:end]
-        return found
-
-    def similarities(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-        """Cosine of each vector with each example."""
-        asked = np.zeros((len(vectors), len(self.dense)), np.float32)
-        for own, (at, weights) in zip(asked, vectors, strict=True):
-            column = self.column[at]
-            own[column[column >= 0]] = weights[column >= 0]
-        found = asked @ self.dense
-        for own, (at, weights) in zip(found, vectors, strict=True):
-            length = self.length[at]
-            ends = np.cumsum(length)
-            places = np.arange(ends[-1] if len(ends) else 0) + np.repeat(self.start[at] - ends + length, length)
-            own += np.bincount(self.row[places], self.weights[places] * np.repeat(weights, length), len(own))
+        at, row, weights = at[order], row[order], weights[order]
+        self.members = [np.flatnonzero(group == g) for g in np.unique(group)]
+        self.ids, self.toxic, self.blocks = ids[filled], toxic[filled], []
+        for members in self.members:
+            own = group[row] == group[members[0]]
+            self.blocks.append(Block(at[own], np.searchsorted(members, row[own]), weights[own], len(members), size))
+        self.maxima = np.stack([b.__dict__.pop("maxima") for b in self.blocks], axis=1) if self.blocks else np.zeros((size, 0), np.float32)
+
+    def nearest(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each vector the similarities and rows of the NEIGHBOURS nearest
+        examples, and of all others that are as near as the last of them."""
+        found = [(np.empty(0, np.float32), np.empty(0, np.int64))] * len(vectors)
+        if not self.blocks:
+            return found
+        bounds = np.array([weights @ self.maxima[at] for at, weights in vectors]).reshape(len(vectors), -1)
+        bounds = np.where(bounds > 0, bounds + ROUNDING, -1)
+        least, best = np.zeros(len(vectors)), bounds.argmax(axis=1)
+        # The most promising block of each vector comes first, so others are skipped.
+        for first in (True, False):
+            for b, (block, members) in enumerate(zip(self.blocks, self.members, strict=True)):
+                asked = np.flatnonzero(((best == b) == first) & (bounds[:, b] >= least))
+                for part in np.split(asked, range(BATCH, len(asked), BATCH)):
+                    for k, near in zip(part, block.similarities([vectors[k] for k in part]), strict=True):
+                        near = near.round(5)
+                        rows = np.flatnonzero((near >= least[k]) & (near > 0))
+                        near, rows = np.append(found[k][0], near[rows]), np.append(found[k][1], members[rows])
+                        if len(near) > NEIGHBOURS:
+                            least[k] = np.partition(near, -NEIGHBOURS)[-NEIGHBOURS]
+                            near, rows = near[near >= least[k]], rows[near >= least[k]]
+                        found[k] = near, rows
         return found
 
     def scores(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[float, list[int]]]:
         """For each vector the vote of the nearest examples, and the ids of the
         first three. Equally near ones count by their id."""
-        for near in self.similarities(vectors):
-            near = near.round(5)
-            least = np.partition(near, -NEIGHBOURS)[-NEIGHBOURS] if len(near) > NEIGHBOURS else 0
-            rows = np.flatnonzero((near >= least) & (near > 0))
-            rows = rows[np.lexsort((self.ids[rows], -near[rows]))][:NEIGHBOURS]
+        for near, rows in self.nearest(vectors):
             if not len(rows):
                 yield self.without, []
                 continue
-            near = near[rows].astype(float)
+            order = np.lexsort((self.ids[rows], -near))[:NEIGHBOURS]
+            near, rows = near[order].astype(float), rows[order]
             vote = (near @ self.toxic[rows] + PRIOR_WEIGHT * self.base) / (near.sum() + PRIOR_WEIGHT)
             yield float(vote), self.ids[rows[:3]].tolist()
 
@@ -232,7 +292,7 @@ def score_documents(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES
         n_words = len(vocabulary.words)
         for part, texts in _texts(batches, COUNTED):
             asked = unit_vectors(*vocabulary.count(texts), weight)
-            found = [row for i in range(0, len(asked), BATCH) for row in index.scores(asked[i : i + BATCH])]
+            found = list(index.scores(asked))
             best = []
             for at, weights in asked:
                 last = np.searchsorted(at, n_words)

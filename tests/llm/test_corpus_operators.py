@@ -324,7 +324,13 @@ def test_similarities_are_exact_cosines():
     for row, (at, w) in zip(full, vectors, strict=True):
         row[at] = w
     index = toxicity.Index(np.arange(len(vectors)), np.zeros(len(vectors)), vectors, 40)
-    assert np.allclose(index.similarities(vectors), full @ full.T, atol=1e-5)
+    exact = full @ full.T
+    for block, members in zip(index.blocks, index.members, strict=True):
+        assert np.allclose(block.similarities(vectors), exact[:, members], atol=1e-5)
+    assert sorted(np.concatenate(index.members)) == list(range(len(vectors))) and len(index.blocks) > 1
+    for own, (near, rows) in zip(exact, index.nearest(vectors), strict=True):
+        assert np.allclose(np.sort(near)[-toxicity.NEIGHBOURS :], np.sort(own[own > 0])[-toxicity.NEIGHBOURS :], atol=2e-5)
+        assert np.allclose(near, own[rows], atol=2e-5)
 
 
 def test_tool_calls_are_ordered_and_checked(spark):
