@@ -28,9 +28,8 @@ from blotter.llm.words import let, shingles
 #: within the radius.
 BITS, BLOCKS, RADIUS = 64, 4, 15
 #: Two fingerprints within RADIUS differ by at most this many bits in some block.
-#: Windows are looked up with up to LOOKED changed bits, items indexed with the rest.
+#: The items, which are few, are indexed with all such changes.
 NEAR = RADIUS // BLOCKS
-LOOKED = NEAR // 2
 #: An index of up to this many rows (about 50 MB) is sent to every executor.
 BROADCAST_ROWS = 1_000_000
 
@@ -105,14 +104,16 @@ def candidates(docs: DataFrame, items: DataFrame) -> DataFrame:
         found.select("doc_id", start.alias("first_word"), "length", F.slice("runs", start + 1, F.col("length")).alias("window"))
         .dropDuplicates(["doc_id", "first_word", "length", "window"])
     )
-    sized = known.select("item_id", F.col("runs").alias("item"), F.size("runs").alias("length"))
-    index = _entries(sized, "item", NEAR - LOOKED).withColumnRenamed("bits", "item_bits")
-    return (
-        _entries(windows, "window", LOOKED).join(index, ["length", "block", "value"])
+    index = _entries(known.select("item_id", F.col("runs").alias("item"), F.size("runs").alias("length")), "item", NEAR)
+    # The runs are added to the few pairs that are near, not to each entry.
+    index = index.select("item_id", "length", "block", "value", F.col("bits").alias("item_bits"))
+    near = (
+        _entries(windows, "window", 0).join(index, ["length", "block", "value"])
         .where(F.bit_count(F.col("bits").bitwiseXOR(F.col("item_bits"))) <= RADIUS)
-        .dropDuplicates(["doc_id", "first_word", "length", "window", "item_id", "item"])
-        .select("doc_id", "first_word", "window", "item_id", "item")
+        .dropDuplicates(["doc_id", "first_word", "length", "window", "item_id"])
     )
+    sized = known.select("item_id", F.size("runs").alias("length"), F.col("runs").alias("item")).distinct()
+    return near.join(_checked(sized), ["item_id", "length"]).select("doc_id", "first_word", "window", "item_id", "item")
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.8) -> DataFrame:
