@@ -333,7 +333,7 @@ def district_coverage(model: Model, district_dim: DataFrame) -> DataFrame:
     grid = grid.where(F.col("district") != F.lit(rules.UNKNOWN_DISTRICT))
     seen = counts.select(F.col("district").alias("_d"), F.col("y").alias("_y"))
     empty = grid.join(seen, (grid["district"] == seen["_d"]) & (grid["y"] == seen["_y"]), "left_anti")
-    attrs = joins.small_side(district_dim.select(F.col("district").alias("_d"), "area", "bureau"))
+    attrs = joins.member_side(district_dim.select(F.col("district").alias("_d"), "area", "bureau"))
     out = empty.join(attrs, empty["district"] == attrs["_d"], "inner")
     return out.select(F.year("y").alias("year"), "district", "area", "bureau")
 

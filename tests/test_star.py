@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from blotter import rules
 from blotter.operators.integrity import IntegrityError, fail_on_violations
-from blotter.plans import jobs, quality
+from blotter.plans import jobs, model, quality
 from blotter.plans import star as S
 from blotter.sources import store
 from blotter.sources.extracts import DISTRICT_SCHEMA, RAW_SCHEMA
@@ -197,3 +197,31 @@ def test_reading_a_year_range_prunes_partitions(spark, inputs, scratch_dir):
     recent = jobs.read_star(spark, root, since_year=2020).fact
     assert [r["crime_key"] for r in recent.collect()] == [2000000000001]
     assert all("report_year=2021" in f for f in recent.inputFiles())
+
+
+def physical_plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_only_repeated_report_numbers_are_compared(spark, inputs, monkeypatch):
+    single, repeated = S.split_repeated(S.stack_extracts(*inputs[:2]))
+    alone, copied = ([r["crime_key"] for r in part.collect()] for part in (single, repeated))
+    assert len(set(alone)) == len(alone) and not set(alone) & set(copied)
+    assert all(copied.count(key) > 1 for key in copied) and 1000000000003 in copied
+    star = S.build_star(*inputs)
+    results = [sorted(map(str, df.collect())) for df in (star.fact, S.quarantine(star))]
+    monkeypatch.setattr(S.joins, "MOST_BROADCAST_KEYS", 0)
+    star = S.build_star(*inputs)
+    assert [sorted(map(str, df.collect())) for df in (star.fact, S.quarantine(star))] == results
+
+
+def test_the_fact_is_not_shuffled_by_its_codes(spark, inputs):
+    star = S.build_star(*inputs)
+    codes = spark.createDataFrame([(510,)], "code smallint")
+    fact = star.fact.localCheckpoint()
+    star.fact = fact
+    purged = jobs.purge_members(star, "crime_dim", "main_crime", codes).fact
+    assert "SortMergeJoin" not in physical_plan(purged)
+    star.dims = {name: dim.localCheckpoint() for name, dim in star.dims.items()}
+    assert "SortMergeJoin" not in physical_plan(model.wide(model.build_model(star)))
+    assert "SortMergeJoin" not in physical_plan(quality.star_orphans(star))
