@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from blotter import rules
 from blotter.functions import classify
+from blotter.operators import joins
 from blotter.plans import jobs
 from blotter.plans import star as S
 from blotter.plans.refresh import PULL
@@ -72,8 +73,13 @@ def observations_of(history: DataFrame) -> DataFrame:
 def start_history(spark: SparkSession, fact: DataFrame, root: str) -> str:
     """Writes a history that holds the built reports alone."""
     version = store.new_version()
-    built = fact.select(*S.FACT_COLUMNS, F.lit(None).cast("timestamp_ntz").alias("at"))
-    store.commit(spark, root, version, {HISTORY: store.write_partitioned(versions(built), root, HISTORY, version)})
+    no_time = F.lit(None).cast("timestamp_ntz")
+    # The fact has each report once, so every row is a version.
+    built = fact.select(
+        "crime_key", no_time.alias("valid_from"), no_time.alias("valid_to"), F.lit(True).alias("is_current"),
+        *_VALUES, F.array().cast("array<timestamp_ntz>").alias("seen"),
+    )
+    store.commit(spark, root, version, {HISTORY: store.write_partitioned(built, root, HISTORY, version)})
     return version
 
 
@@ -84,7 +90,7 @@ def add_pulls(spark: SparkSession, refresh: DataFrame, root: str) -> str:
     entries = store.current_entries(spark, root, HISTORY)
     history = store.read_entries(spark, entries).drop(store.PARTITION_COLUMN)
     new = store.read_entries(spark, store.write_table(observed(refresh), root, "_pulled", version))
-    keys = new.select("crime_key").distinct()
+    keys = joins.counted_side(new.select("crime_key").distinct())
     known = history.join(keys, "crime_key", "left_semi")
     changed = versions(observations_of(known).unionByName(new))
     changed = store.read_entries(spark, store.write_table(changed, root, "_changed", version))
