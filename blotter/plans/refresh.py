@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter import rules
+from blotter.operators import joins
 from blotter.plans import jobs
 from blotter.plans import star as S
 from blotter.sources import store
@@ -72,10 +73,10 @@ def merge_staging(current: DataFrame, base: DataFrame, resolved: DataFrame) -> D
     """Staging after a refresh: refreshed reports take their winning row;
     quarantined reports fall back to their built (``base``) row; all other
     rows are unchanged."""
-    touched = resolved.select(F.col("crime_key").alias("_k"))
+    touched = joins.counted_side(resolved.select(F.col("crime_key").alias("_k")))
     kept = current.join(touched, current["crime_key"] == touched["_k"], "left_anti")
     won = winners(resolved)
-    conflicts = resolved.where(F.col("conflict")).select(F.col("crime_key").alias("_c"))
+    conflicts = joins.counted_side(resolved.where(F.col("conflict")).select(F.col("crime_key").alias("_c")))
     restored = base.join(conflicts, base["crime_key"] == conflicts["_c"], "left_semi")
     return kept.unionByName(won).unionByName(restored)
 
