@@ -19,7 +19,6 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 _SPACES = re.compile(r"\s \s")
-_EDGE = re.compile(r"^$|^\s")
 #: Words remembered by a process, some 40 MB; beyond that it starts anew.
 CACHE_WORDS = 1_500_000
 #: Characters of the texts that are encoded together.
@@ -51,21 +50,28 @@ class Encoder:
         calls = (self.tokenizer.encode_batch_fast(part, add_special_tokens=False) for part in parts)
         return [np.array(e.ids, self.dtype) for found in calls for e in found]
 
-    def _learn(self, words: list[str]) -> None:
-        """Encodes new words. In a row of words, each one's first token is the
-        only one that begins with a space."""
-        plain = [w for w in words if not _EDGE.search(w)]
-        other = [w for w in words if _EDGE.search(w)]
-        rows = [plain[i : i + JOINED] for i in range(0, len(plain), JOINED)]
-        found = self._encode([*(" " + " ".join(r) for r in rows), *(" " + w for w in other)])
+    def _learn(self, words: pa.Array) -> np.ndarray:
+        """Encodes new words and returns their places in ``known``. In a row of
+        words, each one's first token is the only one that begins with a space."""
+        listed = words.to_pylist()
+        # Empty words and those that begin with white space are encoded alone.
+        alone = np.array([not w[:1].strip() for w in listed])
+        order = np.argsort(alone, kind="stable")
+        split = len(listed) - int(alone.sum())
+        plain = [listed[i] for i in order[:split].tolist()] if split < len(listed) else listed
+        rows = [plain[i : i + JOINED] for i in range(0, split, JOINED)]
+        found = self._encode([*(" " + " ".join(r) for r in rows), *(" " + listed[i] for i in order[split:])])
         cuts = [np.flatnonzero(self.opens[ids]) for ids in found[: len(rows)]]
         sizes = [np.diff(np.append(c, len(ids))) for c, ids in zip(cuts, found, strict=False)]
         sizes.append(np.array([len(ids) for ids in found[len(rows) :]], np.int64))
         ends = self.ends[-1] + np.cumsum(np.concatenate(sizes))
         if len(ends) != len(words):
             raise ValueError("the tokenizer joins words across spaces")
-        self.known = pa.concat_arrays([self.known, pa.array([*plain, *other], pa.large_string())])
+        places = np.empty(len(words), np.int64)
+        places[order] = len(self.known) + np.arange(len(words))
+        self.known = pa.concat_arrays([self.known, words.take(pa.array(order))])
         self.table, self.ends = np.concatenate([self.table, *found]), np.concatenate([self.ends, ends])
+        return places
 
     def _group(self, texts: list[str]) -> list[np.ndarray]:
         split = pc.split_pattern(pa.array(texts, pa.large_string()), " ")
@@ -73,11 +79,11 @@ class Encoder:
         coded = split.flatten().dictionary_encode()
         if len(self.known) > CACHE_WORDS:
             self._forget()
-        place = pc.index_in(coded.dictionary, self.known)
-        if place.null_count:
-            self._learn(coded.dictionary.filter(place.is_null()).to_pylist())
-            place = pc.index_in(coded.dictionary, self.known)
-        place = place.to_numpy()[coded.indices.to_numpy()]
+        found = pc.index_in(coded.dictionary, self.known)
+        place = found.fill_null(0).to_numpy().astype(np.int64)
+        if found.null_count:
+            place[found.is_null().to_numpy(zero_copy_only=False)] = self._learn(coded.dictionary.filter(found.is_null()))
+        place = place[coded.indices.to_numpy()]
         # A text's first word has no space before it.
         starts = self._encode([t.split(" ", 1)[0] for t in texts])
         place[firsts] = len(self.known) + np.arange(len(texts))

@@ -122,6 +122,23 @@ def test_any_sequence_is_read_from_a_mapped_file(scratch_dir):
         token_files.read_sequence(path, 2560)
 
 
+def test_encoder_looks_words_up_once(monkeypatch):
+    from tokenizers import Tokenizer
+
+    from blotter.llm import tokens
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    # Made up: new words between known ones, some of which begin with white space.
+    groups = [["one two \tthree four", "", "two \n five"], ["six two \u00a0seven one", "eight \tthree nine", None]]
+    calls, look_up = [], tokens.pc.index_in
+    monkeypatch.setattr(tokens.pc, "index_in", lambda *a, **k: calls.append(1) or look_up(*a, **k))
+    encoder, tokenizer = tokens.Encoder(tokens.definition(path)), Tokenizer.from_file(path)
+    for texts in groups:
+        expected = [tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+        assert [ids.tolist() for ids in encoder.ids(texts)] == expected
+    assert len(calls) == len(groups)
+
+
 def test_packing_places_every_token_once(spark):
     rows = [(i, n) for i, n in enumerate([1, 1, 100, 511, 512, 513, 8192, 8193, 20_000, *range(1, 700, 7)])]
     found = packing.pack(spark.createDataFrame(rows, "doc_id long, n_tokens long")).collect()
