@@ -106,6 +106,8 @@ class Encoder:
                 group, size = [], 0
         if group:
             yield from self._mixed(group)
+        # Arrow would keep some 200 MB for as long as the worker process waits for tasks.
+        pa.default_memory_pool().release_unused()
 
     def _mixed(self, texts: list[str]) -> Iterator[np.ndarray]:
         whole = [bool(self.whole.search(t)) for t in texts]

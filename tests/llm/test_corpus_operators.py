@@ -8,8 +8,10 @@ import os
 import random
 import re
 import zlib
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -365,3 +367,20 @@ def test_tool_calls_are_ordered_and_checked(spark):
     assert [(r.turn, r.status) for r in found] == [(0, "ok"), (2, "invalid"), (3, "ok"), (1, "unanswered"), (4, "orphan")]
     assert '{\\"x\\":1,\\"y\\":2}' in found[3].json
     assert found[1].errors == ["missing y", "x is not of type integer"]
+
+
+def _resident_mb() -> float:
+    return int(Path("/proc/self/statm").read_text().split()[1]) * os.sysconf("SC_PAGE_SIZE") / 1e6
+
+
+def test_encoding_returns_unused_memory():
+    from blotter.llm import tokens
+    from blotter.llm.queries import tokenizer_path
+
+    # Made-up words, all different, so that many are looked up and learned.
+    texts = [" ".join(f"w{i}x{k}" for k in range(1000)) for i in range(1200)]
+    encode = tokens.Encoder(tokens.definition(tokenizer_path()))
+    assert sum(len(ids) > 0 for ids in encode.ids(texts)) == len(texts)
+    held = _resident_mb()
+    pa.default_memory_pool().release_unused()
+    assert held - _resident_mb() < 20
