@@ -90,6 +90,8 @@ def _texts(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[tuple[pa.Re
         for start in range(0, len(batch), rows):
             part = batch.slice(start, rows)
             yield part, part["text"].cast(pa.large_string())
+    # Arrow would keep it while the worker process runs other tasks.
+    pa.default_memory_pool().release_unused()
 
 
 class Block:
