@@ -8,7 +8,7 @@ their similarity, smoothed towards the share of toxic examples.
 
 The index holds blocks of similar examples and the largest weight of each word
 in each block. Blocks that can't hold a nearer example are skipped. In the
-others, words that many examples share are compared as one dense matrix, the
+others, words that many examples share are compared as dense matrices, the
 rest through lists of the examples that have them; together that is every word.
 
 Words are runs of letters, without case. A document without any word of the
@@ -32,18 +32,24 @@ from blotter.llm.saving import saved
 
 #: Labelled rows that the model uses at most.
 EXAMPLES = 20_000
-NEIGHBOURS, BATCH = 25, 128
+NEIGHBOURS, BATCH = 25, 500
 #: Weight of the share of toxic examples in a vote. Five-fold cross-validation on
 #: teaching rows chose it, as it did the use of stems.
 PRIOR_WEIGHT = 1.0
 STEM = 4
 #: Blocks of examples, and the share of a block from which a word counts as common
 #: in it; only speed depends on them.
-BLOCKS, COMMON = 8, 0.1
+BLOCKS, COMMON = 2, 0.05
+#: The share of all examples from which a word counts when blocks are chosen.
+GROUPING = 0.2
+#: Examples whose common terms are laid out as a matrix at a time.
+DENSE_ROWS = 2000
+#: Examples of which only the nearest is looked at in a first choice.
+GROUPED = 16
 #: More than rounding can change a similarity.
 ROUNDING = 1e-4
 #: Documents whose words are looked up together.
-COUNTED = 2000
+COUNTED = 4000
 #: Words of a document that are reported.
 SHOWN = 10
 
@@ -101,37 +107,57 @@ class Block:
         """An entry for each term of each example, ascending by ``at``, its term."""
         n = np.bincount(at, minlength=size)
         filled = np.flatnonzero(n)
-        self.maxima = np.zeros(size, np.float32)
+        self.rows, self.maxima = rows, np.zeros(size, np.float32)
         self.maxima[filled] = np.maximum.reduceat(weights, (np.cumsum(n) - n)[filled]) if len(at) else 0
         common = n > COMMON * rows
         dense = common[at]
-        self.common = np.append(np.flatnonzero(common), size)  # the last one is no term
-        self.dense = np.zeros((len(self.common) - 1, rows), np.float32)
-        self.dense[np.searchsorted(self.common, at[dense]), row[dense]] = weights[dense]
-        self.row, self.weights = row[~dense].astype(np.int32), weights[~dense]
-        self.start = np.append(0, np.cumsum(np.where(common, 0, n))).astype(np.int32)
+        self.columns = int(common.sum())
+        self.column_of = np.where(common, np.cumsum(common) - 1, self.columns).astype(np.int32)
+        # Common terms by example, the others by term.
+        order = np.flatnonzero(dense)[np.argsort(row[dense], kind="stable")]
+        self.column, self.value = self.column_of[at[order]], weights[order]
+        self.end = np.append(0, np.cumsum(np.bincount(row[order], minlength=rows)))
+        self.listed = np.empty(len(at) - len(order), [("row", np.int32), ("weight", np.float32)])
+        self.listed["row"], self.listed["weight"] = row[~dense], weights[~dense]
+        self.start = np.append(0, np.cumsum(np.where(common, 0, n)))
+
+    def _common(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """What the common terms add to each similarity. Their matrix is made
+        for some examples at a time, as all of it would take much memory."""
+        asked = np.zeros((len(vectors), self.columns + 1), np.float32)
+        for own, (at, weights) in zip(asked, vectors, strict=True):
+            own[self.column_of[at]] = weights
+        found = np.empty((len(vectors), self.rows), np.float32)
+        space = np.empty((min(DENSE_ROWS, self.rows), self.columns + 1), np.float32)
+        for first in range(0, self.rows, DENSE_ROWS):
+            end = self.end[first : first + DENSE_ROWS + 1]
+            matrix, entries = space[: len(end) - 1], slice(end[0], end[-1])
+            matrix.fill(0)  # the last column, for all other terms, stays empty
+            matrix[np.repeat(np.arange(len(matrix)), np.diff(end)), self.column[entries]] = self.value[entries]
+            found[:, first : first + len(matrix)] = asked @ matrix.T
+        return found
 
     def similarities(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
         """Cosine of each vector with each example."""
-        asked = np.zeros((len(vectors), len(self.dense)), np.float32)
-        for own, (at, weights) in zip(asked, vectors, strict=True):
-            column = np.searchsorted(self.common, at)
-            dense = self.common[column] == at
-            own[column[dense]] = weights[dense]
-        found = asked @ self.dense
+        found = self._common(vectors)
         for own, (at, weights) in zip(found, vectors, strict=True):
             start = self.start[at]
             length = self.start[at + 1] - start
-            ends = np.cumsum(length, dtype=np.int32)
-            places = np.arange(ends[-1] if len(ends) else 0, dtype=np.int32) + np.repeat(start - ends + length, length)
-            own += np.bincount(self.row.take(places), self.weights.take(places) * np.repeat(weights, length), len(own))
+            some = np.flatnonzero(length)
+            start, length, weights = start[some], length[some], weights[some]
+            ends = np.cumsum(length)
+            places = np.repeat(start - ends + length, length)
+            places += np.arange(len(places))
+            entries = self.listed.view(np.int64).take(places).view(self.listed.dtype)
+            products = np.multiply(entries["weight"], np.repeat(weights, length), dtype=float)
+            own += np.bincount(entries["row"], products, len(own))
         return found
 
 
 def _grouped(at: np.ndarray, row: np.ndarray, weights: np.ndarray, rows: int, size: int) -> np.ndarray:
     """A number below BLOCKS for each example, alike for similar ones. It is
-    found by k-means over the common terms; only speed depends on it."""
-    common = np.bincount(at, minlength=size) > COMMON * rows
+    found by k-means over the most common terms; only speed depends on it."""
+    common = np.bincount(at, minlength=size) > GROUPING * rows
     dense = common[at]
     points = np.zeros((rows, int(common.sum())), np.float32)
     points[row[dense], (np.cumsum(common) - 1)[at[dense]]] = weights[dense]
@@ -149,6 +175,15 @@ def _grouped(at: np.ndarray, row: np.ndarray, weights: np.ndarray, rows: int, si
     return group
 
 
+def _reached(near: np.ndarray) -> float:
+    """A similarity that at least NEIGHBOURS examples reach, 0 if there are few
+    examples: the largest ones of separate groups are compared."""
+    groups = len(near) // GROUPED
+    if groups < NEIGHBOURS:
+        return 0.0
+    return np.partition(near[: groups * GROUPED].reshape(GROUPED, groups).max(axis=0), -NEIGHBOURS)[-NEIGHBOURS]
+
+
 class Index:
     """Blocks of similar examples, with the largest weight of each term in each
     block. A block whose largest weights can't add up to the similarity of the
@@ -165,12 +200,18 @@ class Index:
         weights = np.concatenate([np.empty(0, np.float32), *(w for _, w in vectors)])
         group = _grouped(at, row, weights, len(vectors), size)
         order = np.argsort(at, kind="stable")
-        at, row, weights = at[order], row[order], weights[order]
+        # One after the other, as each takes much memory.
+        at = at[order]
+        row = row[order]
+        weights = weights[order]
+        del order, vectors
         self.members = [np.flatnonzero(group == g) for g in np.unique(group)]
         self.ids, self.toxic, self.blocks = ids[filled], toxic[filled], []
         for members in self.members:
-            own = group[row] == group[members[0]]
-            self.blocks.append(Block(at[own], np.searchsorted(members, row[own]), weights[own], len(members), size))
+            own = (group == group[members[0]])[row]
+            place = np.zeros(len(group), np.int32)
+            place[members] = np.arange(len(members))
+            self.blocks.append(Block(at[own], place[row[own]], weights[own], len(members), size))
         self.maxima = np.stack([b.__dict__.pop("maxima") for b in self.blocks], axis=1) if self.blocks else np.zeros((size, 0), np.float32)
 
     def nearest(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -188,9 +229,11 @@ class Index:
                 asked = np.flatnonzero(((best == b) == first) & (bounds[:, b] >= least))
                 for part in np.split(asked, range(BATCH, len(asked), BATCH)):
                     for k, near in zip(part, block.similarities([vectors[k] for k in part]), strict=True):
-                        near = near.round(5)
-                        rows = np.flatnonzero((near >= least[k]) & (near > 0))
-                        near, rows = np.append(found[k][0], near[rows]), np.append(found[k][1], members[rows])
+                        rows = np.flatnonzero(near >= max(least[k], _reached(near)) - ROUNDING)
+                        near = near[rows].round(5)
+                        kept = (near >= least[k]) & (near > 0)
+                        near, rows = near[kept], rows[kept]
+                        near, rows = np.append(found[k][0], near), np.append(found[k][1], members[rows])
                         if len(near) > NEIGHBOURS:
                             least[k] = np.partition(near, -NEIGHBOURS)[-NEIGHBOURS]
                             near, rows = near[near >= least[k]], rows[near >= least[k]]

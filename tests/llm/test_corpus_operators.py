@@ -352,6 +352,16 @@ def test_similarities_are_exact_cosines():
         assert np.allclose(near, own[rows], atol=2e-5)
 
 
+def test_common_terms_are_laid_out_for_some_examples_at_a_time(monkeypatch):
+    monkeypatch.setattr(toxicity, "DENSE_ROWS", 7)
+    weights = np.random.default_rng(6).random((60, 12))
+    vectors = [(np.arange(12), (w / np.linalg.norm(w)).astype(np.float32)) for w in weights]
+    index = toxicity.Index(np.arange(60), np.zeros(60), vectors, 12)
+    full = np.array([w for _, w in vectors])
+    for block, members in zip(index.blocks, index.members, strict=True):
+        assert np.allclose(block.similarities(vectors), full @ full[members].T, atol=1e-5)
+
+
 def test_tool_calls_are_ordered_and_checked(spark):
     # A made-up conversation: the second call uses the first one's late result.
     rows = [
